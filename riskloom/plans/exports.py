@@ -131,7 +131,7 @@ def finance_export_rows(orders: DataFrame, year: int = 2025, quarter: str = "",
     )
     rows = month_rows.unionByName(total_row)
     def money(c: str) -> Column:
-        return F.format_string("%.2f", F.col(c).cast("decimal(38,2)"))
+        return F.col(c).cast("decimal(38,2)").cast("string")
 
     return rows.select(
         F.row_number().over(Window.orderBy("_ord")).cast("int").alias("position"),

@@ -24,9 +24,20 @@ from riskloom.sources import schemas
 
 
 def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
+    """Stream a folder of appended Parquet files.
+
+    ``path`` may also be a single file; then its folder is watched with a
+    file-name filter, so files appended under the same name pattern are picked up.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        folder, file_name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
