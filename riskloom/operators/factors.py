@@ -98,14 +98,16 @@ def factor_share(features: DataFrame, families=lookups.HIGH_RISK_FAMILIES) -> Da
     )
 
 
-DEFAULT_FACTORS = F.array(
-    F.struct(F.lit("Implementation Type").alias("name"), F.lit(10).alias("points")),
-    F.struct(F.lit("Product Family").alias("name"), F.lit(8).alias("points")),
-)
+def default_factors() -> Column:
+    """The two factors shown when no rule fires."""
+    return F.array(
+        F.struct(F.lit("Implementation Type").alias("name"), F.lit(10).alias("points")),
+        F.struct(F.lit("Product Family").alias("name"), F.lit(8).alias("points")),
+    )
 
 
 def factors_or_default(factors: Column) -> Column:
-    return F.when(F.size(factors) == 0, DEFAULT_FACTORS).otherwise(factors)
+    return F.when(F.size(factors) == 0, default_factors()).otherwise(factors)
 
 
 def factor_descriptions(request_features: DataFrame, families=lookups.HIGH_RISK_FAMILIES) -> DataFrame:
