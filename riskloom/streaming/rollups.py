@@ -87,7 +87,9 @@ def order_risk_monthly_stream(spark: SparkSession, orders_path: str, table: str,
                               max_files: int | None = None) -> DataFrame:
     """Monthly risk counts kept current over appended order files; returns the table."""
     rows = _stream(spark, orders_path, "crm_orders", max_files)
-    live = rows.where(F.col("is_deleted") == F.lit(False)).select("order_id", *cohorts.COHORT_COLUMNS)
+    live = rows.where((F.col("is_deleted") == F.lit(False)) & F.col("created_date").isNotNull()).select(
+        "order_id", *cohorts.COHORT_COLUMNS
+    )
     once = live.dropDuplicates(["order_id"])
     agg = once.groupBy(F.trunc("created_date", "MM").alias("month_start")).agg(*cohorts.tier_aggs(p75, p90))
     _run(agg, table, checkpoint, ["month_start"], "month_start", "update")
