@@ -8,6 +8,7 @@ and inner quotes are doubled.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,21 +33,27 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def run_folder(folder: str) -> str:
+    """A new folder for one export run, so a run never touches earlier files."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_single_file(lines: DataFrame, folder: str, file_name: str) -> str:
     """Write ordered text lines (column ``line``, order ``_ord``) as one file.
 
-    The lines go to a fresh staging folder made by this call, the single part
-    file is renamed to ``folder/file_name`` and the staging folder removed.
+    ``folder`` is a fresh run folder. The lines go to a staging folder made
+    by this call, the single part file is renamed to ``folder/file_name`` and
+    the staging folder (made in this call) is removed.
     """
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    lines.orderBy("_ord").select("line").coalesce(1).write.mode("overwrite").text(staging)
+    lines.orderBy("_ord").select("line").coalesce(1).write.mode("errorifexists").text(staging)
     fs, staging_path, jvm = _jvm_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(parts[0], target)
+    if not fs.rename(parts[0], target):
+        raise IOError(f"could not publish {target}")
     fs.delete(staging_path, True)
     return str(target)
 
@@ -99,7 +106,7 @@ def cohort_csv_export(orders: DataFrame, out_dir: str, year: int = 2025, p75: fl
         csv_line([F.col(c) for c in ["label", "total", "low", "low_pct", "medium", "medium_pct", "high",
                                      "high_pct", "avg_mtti", "avg_score"]]).alias("line"),
     )
-    path = write_single_file(head.unionByName(body), out_dir, f"cohort_risk_{year}.csv")
+    path = write_single_file(head.unionByName(body), run_folder(out_dir), f"cohort_risk_{year}.csv")
     return rows, path
 
 
@@ -156,7 +163,7 @@ def finance_csv_export(orders: DataFrame, out_dir: str, year: int = 2025, quarte
         csv_line([F.col(c) for c in ["label", "bookings", "est_value", "high", "high_pct", "high_value", "leakage",
                                      "avg_mtti"]]).alias("line"),
     )
-    folder = f"{out_dir.rstrip('/')}/year={year}/period={period.replace(' ', '_')}"
+    folder = run_folder(f"{out_dir.rstrip('/')}/year={year}/period={period.replace(' ', '_')}")
     path = write_single_file(head.unionByName(body), folder, f"finance_forecast_{period.replace(' ', '_')}.csv")
     return rows, path
 

@@ -91,8 +91,8 @@ def test_cohort_csv_file(spark, sf001, scratch):
 
 def test_finance_csv_file_name(spark, sf001, scratch):
     _, path = exports.finance_csv_export(Tables(spark, sf001).orders, f"{scratch}/fin", 2025, "Q2")
-    assert path.endswith("year=2025/period=Q2_2025/finance_forecast_Q2_2025.csv")
-    assert glob.glob(f"{scratch}/fin/year=2025/period=Q2_2025/_staging-*") == []
+    assert "/year=2025/period=Q2_2025/run=" in path and path.endswith("/finance_forecast_Q2_2025.csv")
+    assert glob.glob(f"{scratch}/fin/year=2025/period=Q2_2025/*/_staging-*") == []
 
 
 def test_model_store_planted_signal_and_round_trip(spark, scratch):
