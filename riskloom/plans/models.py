@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ from riskloom.operators import features as feat
 from riskloom.operators import training as tr
 
 ENCODER_BROADCAST_MAX_ROWS = 1_000_000
+ROWS_PER_TRAINING_PARTITION = 50_000
 VECTOR_INPUTS = [f"{c}_enc" for c in feat.CATEGORICAL] + [c for c in feat.FEATURES if c not in feat.CATEGORICAL]
 
 
@@ -161,7 +163,10 @@ def fit_version(spark: SparkSession, training: DataFrame, store: str, params: Tr
     labeled = labeled_training(base, thresholds, params)
     encoded = feat.encode(labeled, encoder, broadcast=checked_broadcast(encoder_rows))
     data = _assembler().transform(encoded).select("order_id", "features", "is_high_risk", "log_mtti", "in_test")
-    data = data.checkpoint(eager=True)
+    # boosting runs hundreds of sequential rounds; size partitions by rows so
+    # small training sets are not split into many near-empty tasks per round
+    parts = max(1, min(base.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    data = data.repartition(parts).checkpoint(eager=True)
     train = data.where(~F.col("in_test"))
     test = data.where(F.col("in_test"))
 
