@@ -217,3 +217,56 @@ SELECT request_id,
 FROM score_requests
 )
 """
+
+BOOKING_ACCOUNT_JOIN = f"""
+SELECT o.order_id, o.pmc_id, o.created_date, o.status, a.name, a.business_type, a.territory, a.csm_model,
+       a.account_recordtype_name, a.total_properties, a.total_units, a.id IS NOT NULL AS matched
+FROM {LIVE} o LEFT JOIN crm_accounts a ON o.pmc_id = a.id
+"""
+
+FEATURE_PROJECTION = _TRAINING.split("WHERE o.created_date")[0]
+
+COHORT_TOTALS = f"""
+SELECT CAST(count(*) AS INTEGER) AS months, coalesce(sum(total), 0) AS total, coalesce(sum(low), 0) AS low,
+       coalesce(sum(medium), 0) AS medium, coalesce(sum(high), 0) AS high,
+       CAST(coalesce(floor(avg(avg_mtti) + 0.5), 0) AS INTEGER) AS avg_mtti,
+       CAST(coalesce(floor(avg(avg_score) + 0.5), 0) AS INTEGER) AS avg_score
+FROM ({COHORT_YEAR})
+"""
+
+RISK_BREAKDOWN = f"""
+WITH t AS ({COHORT_TOTALS}),
+r AS (
+  SELECT 1 AS o, 'Low' AS tier, low AS bookings, low + medium + high AS scored, total FROM t
+  UNION ALL SELECT 2, 'Medium', medium, low + medium + high, total FROM t
+  UNION ALL SELECT 3, 'High', high, low + medium + high, total FROM t)
+SELECT tier, bookings,
+       CASE WHEN scored = 0 THEN 0.0 ELSE round(100.0 * bookings / scored, 1) END AS pct_of_scored,
+       CASE WHEN total = 0 THEN 0.0 ELSE round(100.0 * bookings / total, 1) END AS pct_of_total
+FROM r ORDER BY o
+"""
+
+BACKLOG_REASON_LABELS = f"""
+SELECT rank, reason,
+       CASE WHEN length(reason) <= 26 THEN reason ELSE left(reason, 24) || '…' END AS label, count
+FROM ({REASONS_BACKLOG_TOP10}) WHERE rank <= 8 ORDER BY rank
+"""
+
+DURATION_BENCHMARK_SCAN = """
+SELECT CAST(row_number() OVER (ORDER BY activation_month DESC, prod_hierarchy, category) AS INTEGER) AS position,
+       activation_month, prod_hierarchy, category, avg_mtti, median_mtti, avg_mttr, median_mttr
+FROM (SELECT DISTINCT * FROM duration_benchmark)
+"""
+
+ENCODER_TABLE = f"""
+WITH t AS ({_TRAINING}),
+s AS (
+  SELECT 'impl_type' AS column_name, impl_type AS value FROM t
+  UNION SELECT 'product_family', product_family FROM t
+  UNION SELECT 'sales_type', sales_type FROM t
+  UNION SELECT 'business_type', business_type FROM t
+  UNION SELECT 'territory', territory FROM t
+  UNION SELECT 'csm_model', csm_model FROM t)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS idx
+FROM s
+"""

@@ -24,6 +24,13 @@ CASES = [
     ("allocation_accounts", jobs.allocation_accounts, reference_sql.ALLOCATION_ACCOUNTS),
     ("finance_monthly", jobs.finance_monthly, reference_sql.FINANCE_MONTHLY),
     ("request_validation", jobs.request_validation, reference_sql.REQUEST_VALIDATION),
+    ("booking_account_join", jobs.booking_account_join, reference_sql.BOOKING_ACCOUNT_JOIN),
+    ("feature_projection", jobs.feature_projection, reference_sql.FEATURE_PROJECTION),
+    ("cohort_totals", jobs.cohort_totals, reference_sql.COHORT_TOTALS),
+    ("risk_breakdown", jobs.risk_breakdown, reference_sql.RISK_BREAKDOWN),
+    ("backlog_reason_labels", jobs.backlog_reason_labels, reference_sql.BACKLOG_REASON_LABELS),
+    ("duration_benchmark_scan", jobs.duration_benchmark_scan, reference_sql.DURATION_BENCHMARK_SCAN),
+    ("encoder_table", jobs.encoder_table, reference_sql.ENCODER_TABLE),
 ]
 
 
