@@ -94,6 +94,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     exact = texts.where("n > 1").select("key", "kept", F.lit(False).alias("edited"))
     near = _near(lines).select("key", "kept", F.lit(True).alias("edited"))
     earliest = exact.union(near).groupBy("key").agg(F.min(F.struct("kept", "edited")).alias("first")).select("key", "first.*")
+    # Stored, so that the join below is a stage of its own whose large partitions (one line in many documents) Spark can split.
+    earliest = checkpointed(earliest)
     return (
         lines.select("doc_id", "line_no", "key")
         .join(earliest, "key")

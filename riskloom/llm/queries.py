@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
+    binary_search,
     decontamination,
+    language_id,
+    license_scan,
     line_dedup,
     packing,
+    passage_dedup,
     simhash_dedup,
     toxicity,
 )
@@ -59,3 +63,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(fold("doc_id", 5) != 0))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The nearest sign codes of every fiftieth embedding among all embeddings."""
+    codes = binary_search.sign_codes(_read(spark, data_dir, "embeddings"))
+    return binary_search.nearest(codes, codes.where("vec_id % 50 = 0"), k)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that repeat earlier ones."""
+    return passage_dedup.repeated_passages(_read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out of training."""
+    docs = _read(spark, data_dir, "documents")
+    found = language_id.identify(docs, language_id.train(docs.where(fold("doc_id", 4) != 2)))
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    docs = _read(spark, data_dir, "documents")
+    return license_scan.scan(docs, license_scan.train(docs))
