@@ -97,6 +97,8 @@ def _left_out(value: Column, block: int) -> Column:
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``print`` values within three bits of each other."""
     emitted = [_left_out(F.col("print"), block) for block in range(4)]
+    # Each row becomes 196, so rows are spread before, over more tasks than their own size asks for.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     values = prints.select("print", F.posexplode(F.concat(*emitted)).alias("n", "value"))
     # A value is met by 49 * 2^16 different fingerprints at most, about 100 MB.
     group = Window.partitionBy("value")
