@@ -98,7 +98,7 @@ def _frozen(languages: list[str], counts: list[np.ndarray]) -> ContextTree:
             chances[first : first + len(kept)] = _with_escape(table, shorter)
             first += len(kept)
         costs[:, :, i] = -np.log(chances)
-    return ContextTree(languages, node, costs.reshape(-1, len(languages)))
+    return ContextTree(languages, node, costs.reshape(nodes * SYMBOLS, len(languages)))
 
 
 def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -34,6 +34,8 @@ NOTICES = {
     "Proprietary": ["All rights reserved.", "Copyright by the authors. All rights reserved."],
 }
 BUCKETS = 1 << 14
+#: Share of a notice's word pairs that confirms a report; paragraphs of such likeness don't serve as ordinary ones.
+MIN_SIMILARITY = 0.6
 
 
 def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +53,6 @@ class LicenceModel:
     def __init__(self, coefficients: np.ndarray, intercepts: np.ndarray):
         self.coefficients, self.intercepts, self.least = coefficients, intercepts, 0.5
         self.families = list(NOTICES)
-        self.pairs = [[set(_features([n])[3].tolist()) for n in notices] for notices in NOTICES.values()]
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         buckets, of, _, _ = _features(texts)
@@ -63,10 +64,16 @@ class LicenceModel:
         odds = np.exp(margins - margins.max(1, keepdims=True))
         return odds / odds.sum(1, keepdims=True)
 
-    def similarity(self, family: int, text: str) -> float:
-        """Largest share of word pairs that the text and a notice have in common, of the notice's pairs."""
-        own = set(_features([text])[3].tolist())
-        return max(len(own & pairs) / len(pairs) for pairs in self.pairs[family])
+
+def notice_pairs() -> list[list[set[int]]]:
+    """Hashed word pairs of each notice, by family."""
+    return [[set(_features([n])[3].tolist()) for n in notices] for notices in NOTICES.values()]
+
+
+def similarity(text: str, notices: list[set[int]]) -> float:
+    """Largest share of a notice's word pairs that the text has."""
+    own = set(_features([text])[3].tolist())
+    return max(len(own & pairs) / len(pairs) for pairs in notices)
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -79,8 +86,8 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # One paragraph a document, by hash, so that documents with many do not fill the sample.
     one = _paragraphs(drawn).where("trim(text) <> ''").groupBy("doc_id").agg(F.min_by(F.substring("text", 1, 10_000), F.xxhash64("doc_id", "paragraph")).alias("text"))
-    known = {n for notices in NOTICES.values() for n in notices}
-    ordinary = [r.text for r in one.select("text").orderBy("text").collect() if r.text.strip() not in known]
+    known = [pairs for notices in notice_pairs() for pairs in notices]
+    ordinary = [r.text for r in one.select("text").orderBy("text").collect() if similarity(r.text, known) < MIN_SIMILARITY]
     held, fitted = ordinary[::2], ordinary[1::2]
     labelled = [(0.0, t) for t in fitted] + [(i + 1.0, n) for i, notices in enumerate(NOTICES.values()) for n in notices for _ in range(20)]
 
@@ -97,7 +104,7 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     return model
 
 
-def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
+def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """doc_id, paragraph (line number), family, probability and similarity of every confirmed licence notice.
 
     Null, empty and blank paragraphs are never reported; repeated rows are reported as often as they come.
@@ -105,7 +112,7 @@ def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model, notices = shared.value, notice_pairs()
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             split = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if line.strip()]
@@ -114,8 +121,8 @@ def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> D
             for at in np.flatnonzero(1 - chances[:, 0] > model.least).tolist():
                 i, n, line = split[at]
                 family = int(chances[at, 1:].argmax())
-                if (similarity := model.similarity(family, line)) >= min_similarity:
-                    rows.append((batch.column("doc_id")[i].as_py(), n, model.families[family], float(1 - chances[at, 0]), similarity))
+                if (likeness := similarity(line, notices[family])) >= min_similarity:
+                    rows.append((batch.column("doc_id")[i].as_py(), n, model.families[family], float(1 - chances[at, 0]), likeness))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())])

@@ -25,9 +25,9 @@ from riskloom.llm.batches import checkpointed, mix, slices, word_hashes
 
 STEM_BYTES = 5
 #: Weight of a prior, in documents.
-PRIOR = 5.0
+PRIOR = 2.0
 #: Log-odds above those of the corpus from which a word counts as toxic, and documents that must support it.
-LEAST_LOG_ODDS, LEAST_DOCUMENTS = 2.5, 3
+LEAST_LOG_ODDS, LEAST_DOCUMENTS = 3.5, 5
 #: What every other word costs, in units of log-odds.
 DRIFT = 0.05
 #: Chance under the clean law at which a document's score is 0.5.
