@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import tiers
+from riskloom.functions.lookups import HIGH_RISK_FAMILIES
 from riskloom.operators import allocation as alloc
 from riskloom.operators import cohorts, factors, features, feed, finance, kpis, options, requests, rollups, training
 from riskloom.plans import exports, models, refresh, scoring
@@ -43,6 +45,13 @@ def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{models.checkpoint_root(spark)}/riskloom/{job}/{key}"
 
 
+def stored(rows: DataFrame, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Write rows to a new folder of a stored table and read them back."""
+    path = f"{work_dir(spark, data_dir, table)}/run={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- cohorts
 
 def cohort_year(spark, data_dir, year=2025, p75=P75, p90=P90) -> DataFrame:
@@ -80,7 +89,8 @@ def cohort_csv_export(spark, data_dir, year=2025, p75=P75, p90=P90, out_dir=None
 
 def order_risk_monthly_stream(spark, data_dir, p75=P75, p90=P90, source=None, max_files=None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    base = work_dir(spark, data_dir, "streams/order_risk_monthly")
+    # Other thresholds or another source give other counts, so they have a table and checkpoint of their own.
+    base = work_dir(spark, f"{source or data_dir}|{p75}|{p90}", "streams/order_risk_monthly")
     return streams.order_risk_monthly_stream(
         spark, source or table_path(data_dir, "crm_orders"), f"{base}/table", f"{base}/checkpoint", p75, p90,
         max_files,
@@ -215,7 +225,7 @@ def backlog_reason_labels(spark, data_dir, year=2025) -> DataFrame:
 
 def feed_cohort_stream(spark, data_dir, source=None, max_files=None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    base = work_dir(spark, data_dir, "streams/feed_cohort")
+    base = work_dir(spark, source or data_dir, "streams/feed_cohort")
     return streams.feed_cohort_stream(
         spark, source or table_path(data_dir, "booking_feed"), f"{base}/table", f"{base}/checkpoint", max_files
     )
@@ -223,7 +233,7 @@ def feed_cohort_stream(spark, data_dir, source=None, max_files=None) -> DataFram
 
 def reasons_stream_counts(spark, data_dir, source=None, max_files=None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    base = work_dir(spark, data_dir, "streams/reason_counts")
+    base = work_dir(spark, source or data_dir, "streams/reason_counts")
     return streams.reasons_stream_counts(
         spark, source or table_path(data_dir, "booking_feed"), f"{base}/table", f"{base}/checkpoint", max_files
     )
@@ -272,12 +282,12 @@ def request_features(spark, data_dir) -> DataFrame:
     return features.request_features(_t(spark, data_dir).requests)
 
 
-def risk_factors(spark, data_dir) -> DataFrame:
-    return factors.risk_factors(booking_features(spark, data_dir))
+def risk_factors(spark, data_dir, families=HIGH_RISK_FAMILIES) -> DataFrame:
+    return factors.risk_factors(features.rule_features(_t(spark, data_dir).orders), families)
 
 
-def factor_share(spark, data_dir) -> DataFrame:
-    return factors.factor_share(booking_features(spark, data_dir))
+def factor_share(spark, data_dir, families=HIGH_RISK_FAMILIES) -> DataFrame:
+    return factors.factor_share(features.rule_features(_t(spark, data_dir).orders), families)
 
 
 def factor_descriptions(spark, data_dir) -> DataFrame:
@@ -289,7 +299,10 @@ def pmc_recommendations(spark, data_dir) -> DataFrame:
 
 
 def request_validation(spark, data_dir) -> DataFrame:
-    return requests.request_validation(_t(spark, data_dir).requests)
+    """Missing fields of every request; rejected requests are also written to a quarantine table."""
+    checked = requests.request_validation(_t(spark, data_dir).requests)
+    stored(checked.where("not valid"), spark, data_dir, "requests/quarantine")
+    return checked
 
 
 def request_prefill(spark, data_dir) -> DataFrame:
@@ -307,15 +320,15 @@ def training_set(spark, data_dir, since="2020-01-01") -> DataFrame:
 
 
 def mtti_thresholds(spark, data_dir) -> DataFrame:
-    return training.mtti_thresholds(training_set(spark, data_dir))
+    return training.mtti_thresholds(features.training_durations(_t(spark, data_dir).orders))
 
 
 def mtti_thresholds_approx(spark, data_dir) -> DataFrame:
-    return training.mtti_thresholds_approx(training_set(spark, data_dir))
+    return training.mtti_thresholds_approx(features.training_durations(_t(spark, data_dir).orders))
 
 
 def training_labels(spark, data_dir) -> DataFrame:
-    ts = training_set(spark, data_dir)
+    ts = features.training_durations(_t(spark, data_dir).orders)
     return training.training_labels(ts, training.mtti_thresholds(ts))
 
 
@@ -339,7 +352,7 @@ def encode_categoricals(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     encoder = features.encoder_table(features.training_set(t.orders, t.accounts)).checkpoint(eager=True)
     rows = features.feature_projection(t.orders, t.accounts)
-    return features.encode_categoricals(rows, encoder, models.checked_broadcast(encoder.count()))
+    return features.encode_categoricals(rows, encoder)
 
 
 # ---------------------------------------------------------------- models
@@ -396,7 +409,8 @@ def score_backlog_bookings(spark, data_dir, as_of=None, out_path=None) -> DataFr
 def predict_requests(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     bundle, _ = _bundle(spark, data_dir)
-    return scoring.predict_requests(t.requests, bundle)
+    scored = scoring.predict_requests(t.requests, bundle).withColumn("model_version", F.lit(bundle.version))
+    return stored(scored, spark, data_dir, "requests/scored").drop("model_version")
 
 
 def revenue_impact(spark, data_dir) -> DataFrame:
@@ -407,7 +421,7 @@ def revenue_impact(spark, data_dir) -> DataFrame:
 def prompt_column(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     bundle, _ = _bundle(spark, data_dir)
-    return scoring.prompt_column(t.requests, bundle)
+    return scoring.prompt_column(t.requests, scoring.allocation_full(t.orders, t.accounts, bundle), bundle)
 
 
 def scored_csv_export(spark, data_dir, out_dir=None) -> DataFrame:

@@ -187,42 +187,34 @@ def pmc_recommendations(answers: DataFrame) -> DataFrame:
     The answer must be a single JSON value. A list is used as is; an object
     gives its 'actions' value, else its 'recommendations' value, else the
     tier's standard list (still marked as a service answer). A used value
-    that is not a non-empty list, or unparseable text, falls back to the
-    tier's standard actions. Parsing uses the variant type, all JVM-side.
+    that is not a non-empty list, or text that is not one JSON value, falls back to the
+    tier's standard actions. Items that are no strings keep their own JSON text.
     """
-    v = F.try_parse_json(F.col("raw"))
-    kind = F.schema_of_variant(F.col("v"))
-    is_obj = F.col("kind").startswith("OBJECT")
-    actions = F.try_variant_get(F.col("v"), "$.actions", "variant")
-    recommendations_ = F.try_variant_get(F.col("v"), "$.recommendations", "variant")
-    step1 = answers.select("answer_id", "pmc_id", "tier", v.alias("v")).withColumn("kind", kind)
-    chosen = (
-        F.when(F.col("v").isNull(), F.lit(None))
-        .when(F.col("kind").startswith("ARRAY"), F.col("v"))
-        .when(is_obj & actions.isNotNull(), actions)
-        .when(is_obj & recommendations_.isNotNull(), recommendations_)
-    )
-    step2 = step1.select(
-        "answer_id",
-        "pmc_id",
-        "tier",
-        (is_obj & actions.isNull() & recommendations_.isNull()).alias("obj_default"),
-        F.try_variant_get(chosen, "$", "array<variant>").alias("items"),
-    )
-    usable = F.col("items").isNotNull() & (F.size("items") > 0)
-
-    def item_text(x: Column) -> Column:
-        return F.when(
-            F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string")
-        ).otherwise(F.to_json(x))
-
-    acts = (
-        F.when(usable, F.transform(F.slice("items", 1, 3), item_text))
-        .when(F.col("obj_default"), F.slice(_fallback_actions(F.col("tier")), 1, 3))
-        .otherwise(_fallback_actions(F.col("tier")))
-    )
-    ai = usable | F.col("obj_default")
-    rows = step2.select("answer_id", "pmc_id", ai.alias("ai"), F.posexplode(acts).alias("pos", "action"))
-    return rows.select(
-        "answer_id", "pmc_id", (F.col("pos") + 1).cast("int").alias("position"), "action", "ai"
-    )
+    raw = F.col("raw")
+    # The parser stops after the first value. Inside a list and inside an object, text after it is an error.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")
+    single = (F.size(listed) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
+    parsed = answers.select("answer_id", "pmc_id", "tier", "raw", F.when(single, F.try_parse_json(raw)).alias("v"))
+    kind = F.schema_of_variant("v")
+    has = lambda name: kind.startswith("OBJECT") & F.try_variant_get("v", f"$.{name}", "variant").isNotNull()
+    path = F.when(kind.startswith("ARRAY"), "$").when(has("actions"), "$.actions").when(has("recommendations"), "$.recommendations")
+    found = parsed.withColumn("path", path).withColumn("standard", F.coalesce(kind.startswith("OBJECT") & path.isNull(), F.lit(False)))
+
+    def item(source: str, i: int) -> Column:
+        value = F.try_variant_get("v", f"{source}[{i}]", "variant")
+        text = F.coalesce(F.get_json_object("raw", f"{source}[{i}]"), F.lit("null"))
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("v", f"{source}[{i}]", "string")).otherwise(text)
+
+    def items(source: str) -> Column:
+        size = F.size(F.try_variant_get("v", source, "array<variant>"))
+        return F.when(size > 0, F.slice(F.array(*[item(source, i) for i in range(3)]), F.lit(1), F.least(size, F.lit(3))))
+
+    used = F.lit(None).cast("array<string>")
+    for source in ("$", "$.actions", "$.recommendations"):
+        used = F.when(F.col("path") == source, items(source)).otherwise(used)
+    chosen = found.withColumn("used", used)
+    actions = F.coalesce("used", _fallback_actions(F.col("tier")))
+    rows = chosen.select(
+        "answer_id", "pmc_id", (F.col("used").isNotNull() | F.col("standard")).alias("ai"), F.posexplode(actions).alias("pos", "action")
+    )
+    return rows.select("answer_id", "pmc_id", (F.col("pos") + 1).cast("int").alias("position"), "action", "ai")

@@ -89,6 +89,19 @@ def booking_features(orders: DataFrame, accounts: DataFrame, *conds: Column) ->
     )
 
 
+def rule_features(orders: DataFrame) -> DataFrame:
+    """order_id and the features that the factor rules read; none of them needs the account."""
+    live = live_orders(orders, columns=ORDER_FEATURE_COLUMNS)
+    return live.withColumns({c: F.lit(None).cast("string") for c in ACCOUNT_FEATURE_COLUMNS}).select("order_id", *feature_columns())
+
+
+def training_durations(orders: DataFrame, since="2020-01-01") -> DataFrame:
+    """order_id and mtti of the training rows, for thresholds and labels."""
+    m = F.col("mtti_days")
+    live = live_orders(orders, F.col("created_date") >= F.lit(dates.as_date(since)), (m > 0) & (m < 1000), columns=["mtti_days"])
+    return live.select("order_id", m.alias("mtti"))
+
+
 def training_set(orders: DataFrame, accounts: DataFrame, since="2020-01-01") -> DataFrame:
     """Live bookings since a date with 0 < mtti < 1000, features and target."""
     since = dates.as_date(since)
@@ -144,24 +157,18 @@ def encoder_table(training: DataFrame) -> DataFrame:
     ).orderBy("column_name", "idx")
 
 
-def encode(features: DataFrame, encoder: DataFrame, broadcast: bool = True) -> DataFrame:
-    """Replace each categorical by its index; unseen values become 0.
-
-    ``broadcast`` is decided by the caller from the encoder's checked size
-    (see ``plans.models.checked_broadcast``); without it the joins shuffle.
-    """
+def encode(features: DataFrame, encoder: DataFrame) -> DataFrame:
+    """Replace each categorical by its index; unseen values become 0."""
     out = features
     for c in CATEGORICAL:
         enc = encoder.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"_{c}_v"), F.col("idx").alias(f"{c}_enc")
         )
-        if broadcast:
-            enc = F.broadcast(enc)
         out = out.join(enc, out[c] == enc[f"_{c}_v"], "left").drop(f"_{c}_v")
         out = out.withColumn(f"{c}_enc", F.coalesce(F.col(f"{c}_enc"), F.lit(0)).cast("int"))
     return out
 
 
-def encode_categoricals(features: DataFrame, encoder: DataFrame, broadcast: bool = True) -> DataFrame:
-    enc = encode(features, encoder, broadcast)
+def encode_categoricals(features: DataFrame, encoder: DataFrame) -> DataFrame:
+    enc = encode(features, encoder)
     return enc.select("order_id", *[f"{c}_enc" for c in CATEGORICAL])

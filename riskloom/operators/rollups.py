@@ -149,8 +149,7 @@ def duration_benchmark_scan(benchmark: DataFrame) -> DataFrame:
     from an upstream system), so numbering it in one ordered window is cheap.
     """
     order = [F.col("activation_month").desc(), F.col("prod_hierarchy").asc(), F.col("category").asc()]
-    rows = benchmark.distinct()
-    return rows.select(
+    return benchmark.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "activation_month", "prod_hierarchy", "category",
         "avg_mtti", "median_mtti", "avg_mttr", "median_mttr",
@@ -182,7 +181,7 @@ def duration_benchmark_rollup(orders: DataFrame) -> DataFrame:
         "activation_month",
         "product_family",
         F.col("bookings").cast("bigint").alias("bookings"),
-        (F.col("s") / F.col("bookings")).cast("double").alias("avg_mtti"),
+        (F.col("s").cast("double") / F.col("bookings")).alias("avg_mtti"),
         F.col("median_mtti").cast("double").alias("median_mtti"),
         F.lit(None).cast("double").alias("avg_mttr"),
         F.lit(None).cast("double").alias("median_mttr"),

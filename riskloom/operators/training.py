@@ -2,13 +2,15 @@
 
 Randomness is replaced by a hash of (order_id, seed), so membership depends
 only on the order and the seed, never on row order or partitioning. Exact
-shares are reached without a global sort: an approximate quantile of the
-hash (one small distributed aggregate) gives the cut point.
+shares are reached without a global sort: counts per hash range tell the range
+that holds the cut, and only its rows are ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 100_000
@@ -74,18 +76,32 @@ def training_summary(labels: DataFrame) -> DataFrame:
     )
 
 
+def hash_cut(hashed: DataFrame, wanted: Callable[[Column], Column], by: str) -> DataFrame:
+    """(``by``, _cut): the ``_h`` up to which exactly ``wanted(rows)`` of each group's rows lie."""
+    ranged = hashed.select(by, "_h", F.shiftright("_h", 48).alias("_range"))
+    counts = ranged.groupBy(by, "_range").agg(F.count(F.lit(1)).alias("n"))  # at most 65,536 ranges a group
+    group = Window.partitionBy(by)
+    upto = counts.select(
+        by, "_range", "n", F.sum("n").over(group.orderBy("_range")).alias("upto"), wanted(F.sum("n").over(group)).alias("k")
+    )
+    last = upto.where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("n") < F.col("k"))).select(
+        by, "_range", (F.col("k") - F.col("upto") + F.col("n")).alias("rank")
+    )
+    ranked = ranged.join(F.broadcast(last), [by, "_range"]).withColumn("_rank", F.row_number().over(group.orderBy("_h")))
+    return ranked.where(F.col("_rank") == F.col("rank")).select(by, F.col("_h").alias("_cut"))
+
+
 def with_split_flag(labeled: DataFrame, test_fraction: float = 0.2, seed: int = 42,
                     label: str = "is_high_risk") -> DataFrame:
     """Add ``in_test`` with the test share exact within each label value.
 
-    Per label, the test part is the rows whose hash is at or below that
-    label's ``test_fraction`` quantile of hashes: a tiny per-label aggregate
-    (one row per label value) that is broadcast back.
+    Per label, the test part is the rows with the smallest hashes; their
+    largest one (one row per label value) is broadcast back.
     """
     hashed = labeled.withColumn("_h", order_hash(seed))
-    cuts = hashed.groupBy(label).agg(F.percentile_approx("_h", test_fraction, QUANTILE_ACCURACY).alias("_cut"))
+    cuts = hash_cut(hashed, lambda rows: F.ceil(rows * F.lit(test_fraction)), label)
     joined = hashed.join(F.broadcast(cuts), label, "left")
-    return joined.withColumn("in_test", F.col("_h") <= F.col("_cut")).drop("_h", "_cut")
+    return joined.withColumn("in_test", F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))).drop("_h", "_cut")
 
 
 def stratified_split(labels: DataFrame, test_fraction: float = 0.2, seed: int = 42,
@@ -96,14 +112,7 @@ def stratified_split(labels: DataFrame, test_fraction: float = 0.2, seed: int =
 
 
 def training_sample(training: DataFrame, rate: float = 0.15, cap: int = 80_000, seed: int = 42) -> DataFrame:
-    """Repeatable ``rate`` sample of the training rows, at most ``cap`` rows.
-
-    Drawn rows are those whose hash is below the ``rate`` quantile of all
-    hashes; the cap then keeps the drawn rows with the smallest hashes (a
-    distributed top-k whose size is bounded by ``cap``).
-    """
-    hashed = training.withColumn("_h", order_hash(seed))
-    cut = hashed.agg(F.percentile_approx("_h", rate, QUANTILE_ACCURACY).alias("_cut"))
-    drawn = hashed.crossJoin(F.broadcast(cut)).where(F.col("_h") <= F.col("_cut"))
-    capped = drawn.orderBy("_h").limit(cap)
-    return capped.drop("_h", "_cut")
+    """Repeatable ``rate`` sample of the training rows, at most ``cap`` rows: those with the smallest hashes."""
+    hashed = training.withColumn("_h", order_hash(seed)).withColumn("_all", F.lit(0))
+    cut = hash_cut(hashed, lambda rows: F.least(F.ceil(rows * F.lit(rate)), F.lit(cap)), "_all")
+    return hashed.join(F.broadcast(cut), "_all").where(F.col("_h") <= F.col("_cut")).drop("_h", "_cut", "_all")

@@ -35,8 +35,6 @@ from riskloom.functions import lookups, tiers
 from riskloom.operators import features as feat
 from riskloom.operators import training as tr
 
-ENCODER_BROADCAST_MAX_ROWS = 1_000_000
-ROWS_PER_TRAINING_PARTITION = 50_000
 VECTOR_INPUTS = [f"{c}_enc" for c in feat.CATEGORICAL] + [c for c in feat.FEATURES if c not in feat.CATEGORICAL]
 
 
@@ -52,6 +50,8 @@ class TreeParams:
     min_instances_per_node: int = 5
     seed: int = 42
     test_fraction: float = 0.2
+    #: Training rows in each task; it also sets how rows are drawn, so other values give other trees.
+    rows_per_partition: int = 50_000
 
 
 @dataclass
@@ -91,10 +91,6 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=VECTOR_INPUTS, outputCol="features", handleInvalid="keep")
 
 
-def checked_broadcast(encoder_rows: int) -> bool:
-    return encoder_rows <= ENCODER_BROADCAST_MAX_ROWS
-
-
 def _read_current(spark: SparkSession, store: str):
     try:
         ptr = spark.read.parquet(f"{store}/current")
@@ -161,11 +157,11 @@ def fit_version(spark: SparkSession, training: DataFrame, store: str, params: Tr
     encoder_rows = encoder.count()
 
     labeled = labeled_training(base, thresholds, params)
-    encoded = feat.encode(labeled, encoder, broadcast=checked_broadcast(encoder_rows))
+    encoded = feat.encode(labeled, encoder)
     data = _assembler().transform(encoded).select("order_id", "features", "is_high_risk", "log_mtti", "in_test")
     # boosting runs hundreds of sequential rounds; size partitions by rows so
     # small training sets are not split into many near-empty tasks per round
-    parts = max(1, min(base.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    parts = max(1, math.ceil(n / params.rows_per_partition))
     data = data.repartition(parts).checkpoint(eager=True)
     train = data.where(~F.col("in_test"))
     test = data.where(F.col("in_test"))
@@ -208,7 +204,7 @@ def score_columns(df: DataFrame, bundle: ModelBundle) -> DataFrame:
     ``df`` holds the 16 feature columns. Encoding is a broadcast join when
     the encoder's row count is within the checked bound, else a shuffle join.
     """
-    encoded = feat.encode(df, bundle.encoder, broadcast=checked_broadcast(bundle.encoder_rows))
+    encoded = feat.encode(df, bundle.encoder)
     vec = _assembler().transform(encoded)
     clf = bundle.classifier.copy()
     clf.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_cls")

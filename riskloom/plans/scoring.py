@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions import lookups, tiers
+from riskloom.functions import dates, lookups, tiers
 from riskloom.operators import allocation as alloc
 from riskloom.operators import cohorts
 from riskloom.operators import factors as fac
@@ -109,6 +109,11 @@ def write_backlog_scores(scores: DataFrame, path: str) -> None:
     )
 
 
+def _listed(orders: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of the listed orders (500 at most), before any join or shuffle."""
+    return orders.join(F.broadcast(listed.select("order_id")), "order_id", "left_semi")
+
+
 def allocation_full(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle, limit: int = 200,
                     detail_accounts: int = 100) -> DataFrame:
     """Scored allocation list with factors and first open bookings per account."""
@@ -124,9 +129,8 @@ def allocation_full(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle,
     )
 
     detail = alloc.allocation_orders(orders, ranked, detail_accounts)
-    order_feats = feat.booking_features(orders, accounts).join(
-        detail.select("order_id"), "order_id", "left_semi"
-    )
+    detail = detail.checkpoint(eager=True)
+    order_feats = feat.booking_features(_listed(orders, detail), accounts)
     order_scores = models.score_columns(order_feats, bundle).select(
         "order_id", models.risk_score(F.col("p_high")).alias("score"),
         models.predicted_days(F.col("log_pred")).alias("mtti"),
@@ -183,7 +187,9 @@ def cohort_bookings_scored(orders: DataFrame, accounts: DataFrame, bundle: Model
                            month: int = 1) -> DataFrame:
     """The month drill-down scored and re-ordered High, Medium, Low."""
     listed = cohorts.cohort_bookings(orders, accounts, year, month).checkpoint(eager=True)
-    feats = feat.booking_features(orders, accounts).join(listed.select("order_id"), "order_id", "left_semi")
+    start = dt.date(year, month, 1)
+    in_month = orders.where(dates.in_range("created_date", start, dates.add_months(start, 1)))
+    feats = feat.booking_features(_listed(in_month, listed), accounts)
     scored = models.score_columns(feats, bundle)
     score = models.risk_score(F.col("p_high"))
     s = scored.select(
@@ -220,43 +226,43 @@ def predict_requests(requests: DataFrame, bundle: ModelBundle, only_valid: bool
     )
 
 
-def prompt_column(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Prompt text for the recommendation service, one per scored request.
-
-    Built from the score, tiers, request inputs and factor lines with
-    ``format_string`` and ``array_join``; no service is called here.
-    """
-    scored = predict_requests(requests, bundle)
-    factor_rows = fac.factor_descriptions(feat.request_features(requests))
-    lines = factor_rows.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "name", "points", "description"))).alias("f")
-    )
-    text_lines = F.transform(
-        "f",
-        lambda x: F.format_string("  - %s (+%d pts): %s", x["name"], x["points"], x["description"]),
+def _prompt(subject: str, facts: dict[str, Column], days: Column, factors: Column) -> Column:
+    """Prompt text of one scored row; facts that are null or blank are left out."""
+    known = [F.when(F.trim(c.cast("string")) != "", F.concat(F.lit(f"{name} "), c.cast("string"))) for name, c in facts.items()]
+    causes = F.transform(factors, lambda f: F.concat(f["name"], F.lit(" "), f["points"].cast("string")))
+    return F.concat(
+        F.lit(f"Suggest up to three actions that make the go-live of this {subject} safer, as a JSON list of strings.\n"),
+        F.format_string("The model rates it %d of 100 (%s) and expects it to go live in %.0f days.\n", "score", "tier", days.cast("double")),
+        F.lit("Facts: "), F.concat_ws("; ", *known),
+        F.lit("\nWhat adds to the rating, with points: "),
+        F.when(F.size(factors) > 0, F.array_join(causes, "; ")).otherwise("nothing in particular"),
     )
 
-    def field(c: str):
-        return F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit("Unknown"))
-
-    j = scored.join(requests, "request_id").join(lines, "request_id", "left")
-    prompt = F.concat_ws(
-        "\n",
-        F.lit("You are an implementation risk analyst for a property-management software vendor."),
-        F.lit("A new booking was scored by the duration-risk models:"),
-        F.format_string("Risk score: %d/100 (%s risk)", F.col("score"), F.col("risk_tier")),
-        F.format_string("Predicted days to go-live: %.1f (%s)", F.col("predicted_mtti"), F.col("mtti_tier")),
-        F.format_string("Sales type: %s", field("sales_type")),
-        F.format_string("Implementation type: %s", field("implementation_type")),
-        F.format_string("Product family: %s", field("product_family")),
-        F.format_string("Territory: %s", field("territory")),
-        F.format_string("Business type: %s", field("business_type")),
-        F.format_string("Sites: %s, units: %s", F.col("total_sites").cast("string"), F.col("total_units").cast("string")),
-        F.lit("Main risk factors:"),
-        F.array_join(F.coalesce(text_lines, F.array().cast("array<string>")), "\n"),
-        F.lit("Recommend two or three concrete next steps for the implementation team."),
+
+def prompt_column(requests: DataFrame, scored_accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Prompt texts for the recommendation service, for each scored request and account.
+
+    ``scored_accounts`` are rows of ``allocation_full``. Returns subject
+    (request or account), id, score, tier and prompt; no service is called here.
+    """
+    factors = fac.factor_descriptions(feat.request_features(requests)).groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "name", "points"))).alias("factors")
     )
-    return j.select("request_id", "score", "risk_tier", prompt.alias("prompt"))
+    scored = predict_requests(requests, bundle).withColumnRenamed("risk_tier", "tier")
+    rows = scored.join(requests, "request_id").join(factors, "request_id", "left")
+    facts = {
+        "sale": "sales_type", "implementation": "implementation_type", "product": "product_family",
+        "client business": "business_type", "region": "territory", "sites": "total_sites", "units": "total_units",
+    }
+    by_request = _prompt("booking request", {k: F.col(c) for k, c in facts.items()}, F.col("predicted_mtti"), F.col("factors"))
+    facts = {
+        "client": "name", "region": "territory", "sites": "sites", "units": "units", "open bookings": "orders",
+        "most booked product": "top_product", "sale": "sales_type",
+    }
+    by_account = _prompt("client's open bookings", {k: F.col(c) for k, c in facts.items()}, F.col("mtti"), F.col("factors"))
+    return rows.select(
+        F.lit("request").alias("subject"), F.col("request_id").cast("string").alias("id"), "score", "tier", by_request.alias("prompt")
+    ).union(scored_accounts.select(F.lit("account"), "pmc_id", "score", "tier", by_account))
 
 
 def scored_requests_export_rows(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
@@ -272,12 +278,3 @@ def scored_requests_export_rows(requests: DataFrame, bundle: ModelBundle) -> Dat
         "expected", F.col("name").alias("factor"), "points", "recommendation",
         F.to_date("submitted_at").alias("submitted_date"), "position",
     )
-
-
-def training_frame(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    return feat.training_set(orders, accounts)
-
-
-def training_labels(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    training = feat.training_set(orders, accounts)
-    return tr.training_labels(training, tr.mtti_thresholds(training))

@@ -40,17 +40,13 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-def _spread_distinct(df: DataFrame, month: str, key: str, buckets: int = 16) -> DataFrame:
-    """Exact-copy removal that also lays rows out for a month-partitioned write.
-
-    Rows are hashed on (month, bucket of the key): a month is spread over at
-    most ``buckets`` tasks (so a busy month is not one task) and each month
-    folder gets at most ``buckets`` files. The bucket is a function of the
-    key, so copies meet in the same task and the following ``distinct``
-    reuses this partitioning instead of shuffling again.
+def _spread_distinct(df: DataFrame, month: str) -> DataFrame:
+    """Exact-copy removal, laid out for a month-partitioned write.
+
+    Spark rebalances the rows by month: a busy month is spread over as many
+    tasks and files as its size asks for, and small months share a task.
     """
-    spread = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    return spread.repartition(month, "_bucket").distinct().drop("_bucket")
+    return df.distinct().hint("rebalance", F.col(month))
 
 
 def _counts(spark: SparkSession, table: str, read: int, written: int) -> DataFrame:
@@ -61,7 +57,7 @@ def orders_snapshot_load(spark: SparkSession, data_dir: str, out_path: str) -> t
     """Distinct order rows, written partitioned by creation month."""
     raw = read_checked(spark, table_path(data_dir, "crm_orders"), "crm_orders")
     clean = _spread_distinct(raw.withColumn("created_month", F.date_format("created_date", "yyyy-MM")),
-                             "created_month", "order_id")
+                             "created_month")
     clean.write.mode("overwrite").partitionBy("created_month").parquet(out_path)
     written = spark.read.parquet(out_path)
     report = _counts(spark, "crm_orders", raw.count(), written.count())
@@ -84,7 +80,7 @@ def feed_snapshot_load(spark: SparkSession, data_dir: str, out_path: str) -> tup
     """Distinct feed lines, written partitioned by booking month (null month kept)."""
     raw = read_checked(spark, table_path(data_dir, "booking_feed"), "booking_feed")
     clean = _spread_distinct(raw.withColumn("booking_month", F.date_format("order_created", "yyyy-MM")),
-                             "booking_month", "line_id")
+                             "booking_month")
     clean.write.mode("overwrite").partitionBy("booking_month").parquet(out_path)
     written = spark.read.parquet(out_path)
     report = _counts(spark, "booking_feed", raw.count(), written.count())
