@@ -92,9 +92,10 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     labelled = [(0.0, t) for t in fitted] + [(i + 1.0, n) for i, notices in enumerate(NOTICES.values()) for n in notices for _ in range(20)]
 
     buckets, of, _, _ = _features([t for _, t in labelled])
-    rows = []
+    order, rows = np.argsort(of, kind="stable"), []
+    cuts = np.searchsorted(of[order], np.arange(len(labelled) + 1))
     for i, (label, _) in enumerate(labelled):
-        own, n = np.unique(buckets[of == i], return_counts=True)
+        own, n = np.unique(buckets[order[cuts[i] : cuts[i + 1]]], return_counts=True)
         rows.append((label, Vectors.sparse(BUCKETS, own.tolist(), (n / np.sqrt(max(1, n.sum()))).tolist())))
     table = docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(2)
     fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25, standardization=False).fit(table)
