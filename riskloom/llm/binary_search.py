@@ -10,10 +10,12 @@ its k-th neighbour. Nothing is approximate, and near neighbours cost few probes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import checkpointed, slices
@@ -44,6 +46,16 @@ def _probes(codes: DataFrame, radius: int) -> DataFrame:
     return codes.mapInArrow(emit, "query long, segment int, value int")
 
 
+def _first_meeting(radius: int) -> Column:
+    """Whether no smaller radius, and no earlier segment at this one, brings query and code together.
+
+    So each pair is met once, and repeats need no shuffle to be removed.
+    """
+    apart = F.col("query").bitwiseXOR(F.col("code"))
+    bits = [F.bit_count(F.shiftrightunsigned(apart, SEGMENT_BITS * s).bitwiseAND(F.lit(0xFFFF))) for s in range(SEGMENTS)]
+    return reduce(and_, [b >= F.when(F.col("segment") > s, radius + 1).otherwise(radius) for s, b in enumerate(bits)])
+
+
 def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(vec_id, neighbour_id, distance, rank) of the ``k`` codes nearest to each query, without itself.
 
@@ -63,12 +75,12 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ranked = Window.partitionBy("query").orderBy("distance", "first")
     found, done = None, []
     for radius in range(SEGMENT_BITS + 1):
-        met = _probes(searching, radius).join(index, ["segment", "value"]).select(
+        met = _probes(searching, radius).join(index, ["segment", "value"]).where(_first_meeting(radius)).select(
             "query", "code", "first", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
         )
         best = met if found is None else met.union(found.join(searching, "query", "left_semi"))
         # k + 1 codes hold at least as many ids.
-        found = checkpointed(best.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k + 1).drop("rank"))
+        found = checkpointed(best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k + 1).drop("rank"))
         covered = SEGMENTS * (radius + 1) - 1
         complete = found.where(F.col("distance") <= covered).groupBy("query").agg(F.sum("ids").alias("ids")).where(F.col("ids") > k).select("query")
         done.append(found.join(complete, "query", "left_semi"))
