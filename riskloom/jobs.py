@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import tiers
 from riskloom.functions.lookups import HIGH_RISK_FAMILIES
 from riskloom.operators import allocation as alloc
-from riskloom.operators import cohorts, factors, features, feed, finance, kpis, options, requests, rollups, training
+from riskloom.operators import backlog, clients, cohorts, drift, factors, features, feed, finance, kpis, options, requests, rollups, training
 from riskloom.plans import exports, models, refresh, scoring
 from riskloom.plans.models import TreeParams
 from riskloom.sources import snapshots
@@ -378,6 +378,11 @@ def model_auc(spark, data_dir) -> DataFrame:
     return scoring.model_auc(spark, t.orders, t.accounts, bundle)
 
 
+def model_versions(spark, data_dir, params: TreeParams | None = None) -> DataFrame:
+    _bundle(spark, data_dir, params)
+    return models.model_versions(spark, models.default_store(spark, data_dir))
+
+
 def feature_importances(spark, data_dir) -> DataFrame:
     bundle, _ = _bundle(spark, data_dir)
     return scoring.feature_importances(spark, bundle)
@@ -474,6 +479,42 @@ def tier_counts(spark, data_dir, limit=200) -> DataFrame:
     return alloc.tier_counts(allocation_full(spark, data_dir, limit))
 
 
+def allocation_changes(spark, data_dir, night1="2026-03-31", night2="2026-06-30", limit=200) -> DataFrame:
+    t = _t(spark, data_dir)
+    return backlog.allocation_changes(t.history, t.orders, t.accounts, night1, night2, limit)
+
+
+def allocation_bands(spark, data_dir, limit=200) -> DataFrame:
+    return scoring.allocation_bands(allocation_full(spark, data_dir, limit))
+
+
+def backlog_history(spark, data_dir, as_of="2026-06-30") -> DataFrame:
+    t = _t(spark, data_dir)
+    return backlog.backlog_history(t.history, t.orders, as_of)
+
+
+def go_live_forecast(spark, data_dir, as_of="2026-06-30") -> DataFrame:
+    t = _t(spark, data_dir)
+    bundle, _ = _bundle(spark, data_dir)
+    return backlog.go_live_forecast(scoring.backlog_forecast_rows(t.orders, t.accounts, bundle), as_of)
+
+
+def booking_reconciliation(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return clients.booking_reconciliation(t.orders, t.feed)
+
+
+def client_risk_profile(spark, data_dir, p90=P90) -> DataFrame:
+    t = _t(spark, data_dir)
+    return clients.client_risk_profile(t.accounts, t.orders, t.feed, p90)
+
+
+def feature_drift(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    in_backlog = features.booking_features(t.orders, t.accounts, F.col("status") == tiers.BACKLOG)
+    return drift.feature_drift(features.training_set(t.orders, t.accounts), in_backlog)
+
+
 def client_search(spark, data_dir, q="ridge") -> DataFrame:
     t = _t(spark, data_dir)
     return alloc.client_search(alloc.allocation_accounts(t.orders, t.accounts, 200), q)

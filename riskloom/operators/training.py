@@ -91,15 +91,17 @@ def hash_cut(hashed: DataFrame, wanted: Callable[[Column], Column], by: str) ->
     return ranked.where(F.col("_rank") == F.col("rank")).select(by, F.col("_h").alias("_cut"))
 
 
-def with_split_flag(labeled: DataFrame, test_fraction: float = 0.2, seed: int = 42,
-                    label: str = "is_high_risk") -> DataFrame:
-    """Add ``in_test`` with the test share exact within each label value.
+def split_cuts(labeled: DataFrame, test_fraction: float = 0.2, seed: int = 42, label: str = "is_high_risk") -> DataFrame:
+    """(label, _cut): the largest hash of each label's test part, which is its rows with the smallest hashes."""
+    return hash_cut(labeled.withColumn("_h", order_hash(seed)), lambda rows: F.ceil(rows * F.lit(test_fraction)), label)
 
-    Per label, the test part is the rows with the smallest hashes; their
-    largest one (one row per label value) is broadcast back.
+
+def with_split_flag(labeled: DataFrame, cuts: DataFrame, seed: int = 42, label: str = "is_high_risk") -> DataFrame:
+    """Add ``in_test`` by the cuts of a split (one row per label value).
+
+    Rows that came after the split fall into either part; none of its own rows changes sides.
     """
     hashed = labeled.withColumn("_h", order_hash(seed))
-    cuts = hash_cut(hashed, lambda rows: F.ceil(rows * F.lit(test_fraction)), label)
     joined = hashed.join(F.broadcast(cuts), label, "left")
     return joined.withColumn("in_test", F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))).drop("_h", "_cut")
 
@@ -107,7 +109,7 @@ def with_split_flag(labeled: DataFrame, test_fraction: float = 0.2, seed: int =
 def stratified_split(labels: DataFrame, test_fraction: float = 0.2, seed: int = 42,
                      label: str = "is_high_risk") -> DataFrame:
     """Deterministic train/test split of the labelled rows, stratified by label."""
-    flagged = with_split_flag(labels, test_fraction, seed, label)
+    flagged = with_split_flag(labels, split_cuts(labels, test_fraction, seed, label), seed, label)
     return flagged.select("order_id", F.col(label).cast("int").alias(label), "in_test")
 
 

@@ -125,12 +125,29 @@ def load_version(spark: SparkSession, path: str, version: str) -> ModelBundle:
     )
 
 
-def labeled_training(training: DataFrame, thresholds: DataFrame, params: TreeParams) -> DataFrame:
-    """Training rows with label, log target and the stratified test flag."""
-    labeled = training.crossJoin(F.broadcast(thresholds.select("p75"))).withColumn(
+def labeled_training(training: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Training rows with label and log target."""
+    return training.crossJoin(F.broadcast(thresholds.select("p75"))).withColumn(
         "is_high_risk", F.when(F.col("mtti") > F.col("p75"), 1).otherwise(0).cast("int")
     ).withColumn("log_mtti", F.log1p("mtti")).drop("p75")
-    return tr.with_split_flag(labeled, params.test_fraction, params.seed)
+
+
+def held_out_flag(labeled: DataFrame, version_path: str) -> DataFrame:
+    """Add ``in_test`` by the split that a model version was trained with."""
+    cuts = labeled.sparkSession.read.parquet(f"{version_path}/split")
+    first = cuts.first()
+    return tr.with_split_flag(labeled, cuts.drop("seed"), first["seed"] if first else 0)
+
+
+def model_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Every published version as recorded when it was trained, and which one scoring uses now."""
+    published = spark.read.parquet(f"{store}/current")
+    rows = published.collect()  # one a training run
+    meta = spark.read.parquet(*[f"{r['path']}/meta" for r in rows])
+    current = F.col("version") == max(r["version"] for r in rows)
+    return published.select("version", "published_at").join(meta, "version").select(
+        F.col("version").alias("model_version"), "published_at", current.alias("is_current"), "training_rows", "p75", "p90", "auc"
+    )
 
 
 def exact_auc(scored: DataFrame, label: str = "is_high_risk", prob: str = "p_high") -> float:
@@ -156,7 +173,10 @@ def fit_version(spark: SparkSession, training: DataFrame, store: str, params: Tr
     encoder = spark.read.parquet(f"{path}/encoder")
     encoder_rows = encoder.count()
 
-    labeled = labeled_training(base, thresholds, params)
+    labeled = labeled_training(base, thresholds)
+    # Stored, so that later checks of this version never test it on rows it was trained on.
+    tr.split_cuts(labeled, params.test_fraction, params.seed).withColumn("seed", F.lit(params.seed)).write.parquet(f"{path}/split")
+    labeled = held_out_flag(labeled, path)
     encoded = feat.encode(labeled, encoder)
     data = _assembler().transform(encoded).select("order_id", "features", "is_high_risk", "log_mtti", "in_test")
     # boosting runs hundreds of sequential rounds; size partitions by rows so
@@ -192,7 +212,7 @@ def fit_version(spark: SparkSession, training: DataFrame, store: str, params: Tr
         "encoder_rows long, num_trees int",
     ).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
     # publish: readers pick the newest pointer row, so this append is the switch
-    spark.createDataFrame([(version, path)], "version string, path string").coalesce(1).write.mode(
+    spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], "version string, path string, published_at timestamp").coalesce(1).write.mode(
         "append"
     ).parquet(f"{store}/current")
     return load_version(spark, path, version)

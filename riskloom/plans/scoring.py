@@ -21,6 +21,7 @@ from riskloom.operators import requests as req
 from riskloom.operators import training as tr
 from riskloom.plans import models
 from riskloom.plans.models import ModelBundle, TreeParams
+from riskloom.sources.tables import live_orders
 
 
 def train_or_load(spark: SparkSession, orders: DataFrame, accounts: DataFrame, store: str,
@@ -49,13 +50,11 @@ def retrain(spark: SparkSession, orders: DataFrame, accounts: DataFrame, store:
     )
 
 
-def model_auc(spark: SparkSession, orders: DataFrame, accounts: DataFrame, bundle: ModelBundle,
-              params: TreeParams | None = None) -> DataFrame:
-    """Held-out ROC area of the classifier on the test part of the split."""
-    params = params or TreeParams()
+def model_auc(spark: SparkSession, orders: DataFrame, accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """ROC area of the classifier on the current rows that the split of its training held out."""
     training = feat.training_set(orders, accounts)
     thresholds = spark.range(1).select(F.lit(bundle.p75).alias("p75"))
-    labeled = models.labeled_training(training, thresholds, params)
+    labeled = models.held_out_flag(models.labeled_training(training, thresholds), bundle.path)
     test = labeled.where(F.col("in_test"))
     scored = models.score_columns(test, bundle).select("is_high_risk", "p_high").checkpoint(eager=True)
     n = scored.count()
@@ -82,6 +81,19 @@ def score_bookings(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle,
     )
 
 
+def backlog_forecast_rows(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Predicted days, creation date, territory and first-year value of every open backlog booking."""
+    in_backlog = F.col("status") == F.lit(tiers.BACKLOG)
+    scored = models.score_columns(feat.booking_features(orders, accounts, in_backlog), bundle)
+    days = scored.select("order_id", "territory", models.predicted_days(F.col("log_pred")).alias("predicted_mtti"))
+    return days.join(live_orders(orders, in_backlog, columns=["created_date", "year1_charge"]), "order_id")
+
+
+def allocation_bands(scored_accounts: DataFrame) -> DataFrame:
+    """Colour band of each listed account's predicted duration."""
+    return scored_accounts.select("pmc_id", "rank", "mtti", tiers.band_gt(F.col("mtti"), 70, 40, "red", "amber", "green").alias("mtti_band"))
+
+
 def score_backlog_bookings(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle, as_of) -> DataFrame:
     """Open backlog bookings with scores, tiers, predicted days and factor lists."""
     rows = feat.booking_features(orders, accounts, F.col("status") == F.lit(tiers.BACKLOG))

@@ -111,6 +111,16 @@ ANSWERS = T.StructType(
     ]
 )
 
+STATUS_HISTORY = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("old_status", T.StringType()),
+        T.StructField("new_status", T.StringType()),
+    ]
+)
+
 TABLES = {
     "crm_orders": ORDERS,
     "crm_accounts": ACCOUNTS,
@@ -118,4 +128,5 @@ TABLES = {
     "duration_benchmark": BENCHMARK,
     "score_requests": REQUESTS,
     "advisor_answers": ANSWERS,
+    "order_status_history": STATUS_HISTORY,
 }

@@ -45,6 +45,7 @@ class Tables:
             "benchmark": "duration_benchmark",
             "requests": "score_requests",
             "answers": "advisor_answers",
+            "history": "order_status_history",
         }
         if name not in aliases:
             raise AttributeError(name)

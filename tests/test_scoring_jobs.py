@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.plans import scoring
+from riskloom.operators import features as feat
+from riskloom.plans import models, scoring
 from riskloom.plans.models import TreeParams
 from riskloom.sources.tables import Tables
 
@@ -38,3 +40,14 @@ def test_prompts_state_score_and_facts_of_requests_and_accounts(spark, scored):
     assert all(f"{r.score} of 100 ({r.tier})" in r.prompt and "Facts: " in r.prompt for r in rows)
 
 
+def test_new_bookings_never_move_training_rows_into_the_test_part(spark, scored):
+    t, bundle = scored
+    rows = feat.training_set(t.orders, t.accounts)
+    thresholds = spark.range(1).selectExpr(f"double({bundle.p75}) AS p75")
+    flags = lambda r: {x.order_id: x.in_test for x in models.held_out_flag(models.labeled_training(r, thresholds), bundle.path).select("order_id", "in_test").collect()}
+    before = flags(rows)
+    after = flags(rows.union(rows.withColumn("order_id", F.concat("order_id", F.lit("-new")))))
+    assert len(after) == 2 * len(before) and all(after[k] == v for k, v in before.items())
+    assert scoring.model_auc(spark, t.orders, t.accounts, bundle).first().auc == pytest.approx(bundle.auc)
+    versions = models.model_versions(spark, bundle.path.rsplit("/versions/", 1)[0]).collect()
+    assert [(v.model_version, v.is_current, v.auc) for v in versions] == [(bundle.version, True, bundle.auc)]
