@@ -2,14 +2,20 @@
 
 A multinomial logistic regression over hashed words and word pairs tells the
 licence families apart, and all of them from ordinary paragraphs. It is trained on the
-notices below and a bounded sample of the corpus. The sample also sets how
+notices below, the paragraphs of the licence texts in ``licences`` and a bounded sample of the corpus. The sample also sets how
 sure the model must be: so that it would report at most one ordinary paragraph
-in a thousand. Each report is then compared with its family's notices, which confirms or rejects it.
+in a thousand. It judges every line and every run of neighbouring lines, since notices are often wrapped.
+Each report is then compared with its family's notices, which confirms or rejects it.
+SPDX tags name their licence themselves and need no model.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -36,44 +42,71 @@ NOTICES = {
 BUCKETS = 1 << 14
 #: Share of a notice's word pairs that confirms a report; paragraphs of such likeness don't serve as ordinary ones.
 MIN_SIMILARITY = 0.6
+#: Paragraphs of licence texts with fewer words, such as headings, are no notices by themselves.
+LEAST_WORDS = 8
+#: Numbers of neighbouring lines that are judged together. Of any notice up to 72 lines, one of them covers two thirds.
+RUNS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
+_SPDX = re.compile(r"SPDX-License-Identifier:([^\n]*)", re.IGNORECASE)
 
 
-def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of words and word pairs, the text each belongs to, words per text, and hashes of the pairs' first words' runs."""
+def family_notices() -> list[list[str]]:
+    """The short notices and the paragraphs of the licence texts, by family."""
+    texts = [(files("riskloom.llm") / "licences" / f"{family}.txt").read_text("utf-8") for family in NOTICES]
+    return [notices + [p for p in re.split(r"\n\s*\n", text) if len(_words_and_pairs([p])[0]) >= LEAST_WORDS] for notices, text in zip(NOTICES.values(), texts)]
+
+
+def _words_and_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, of each word with the next one (also across texts), and the index of each text's first word."""
     words, first, _ = word_hashes(texts)
-    of = np.repeat(np.arange(len(texts)), np.diff(first))
-    inside = np.flatnonzero(of[1:] == of[:-1])
-    pairs = shingle_hashes(words, 2)[inside] if len(words) > 1 else words[:0]
-    return (np.concatenate([words, pairs]) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([of, of[inside]]), np.diff(first), pairs
+    return words, shingle_hashes(words, 2) if len(words) > 1 else words[:0], first
 
 
 class LicenceModel:
-    """Coefficients by bucket and class (class 0: no licence), and the least probability of a report."""
+    """Coefficients by bucket and class (class 0: no licence), the least probability of a report, and the notices to compare with."""
 
-    def __init__(self, coefficients: np.ndarray, intercepts: np.ndarray):
-        self.coefficients, self.intercepts, self.least = coefficients, intercepts, 0.5
+    def __init__(self, coefficients: np.ndarray, intercepts: np.ndarray, notices: NoticePairs):
+        self.coefficients, self.intercepts, self.notices, self.least = coefficients, intercepts, notices, 0.5
         self.families = list(NOTICES)
 
-    def probabilities(self, texts: list[str | None]) -> np.ndarray:
-        buckets, of, _, _ = _features(texts)
-        order = np.argsort(of, kind="stable")
-        sums = np.concatenate([np.zeros((1, len(self.intercepts))), np.cumsum(self.coefficients[buckets[order]], axis=0)])
-        cuts = np.searchsorted(of[order], np.arange(len(texts) + 1))
-        size = np.sqrt(np.maximum(np.diff(cuts), 1))[:, None]
-        margins = (sums[cuts[1:]] - sums[cuts[:-1]]) / size + self.intercepts
+    def probabilities(self, words: np.ndarray, pairs: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Probability of each class for the runs of words from ``start`` to ``end`` (excluded)."""
+        sums = [np.zeros((len(h) + 1, len(self.intercepts))) for h in (words, pairs)]
+        for hashes, total in zip((words, pairs), sums):
+            np.cumsum(self.coefficients[(hashes % np.uint64(BUCKETS)).astype(np.int64)], axis=0, out=total[1:])
+        last = np.maximum(end - 1, start)  # a run has one pair less than words
+        size = np.sqrt(np.maximum(end - start + last - start, 1))[:, None]
+        inner = np.minimum([start, last], len(pairs))
+        margins = (sums[0][end] - sums[0][start] + sums[1][inner[1]] - sums[1][inner[0]]) / size + self.intercepts
         odds = np.exp(margins - margins.max(1, keepdims=True))
         return odds / odds.sum(1, keepdims=True)
 
 
-def notice_pairs() -> list[list[set[int]]]:
-    """Hashed word pairs of each notice, by family."""
-    return [[set(_features([n])[3].tolist()) for n in notices] for notices in NOTICES.values()]
+class NoticePairs:
+    """Hashed word pairs of all notices."""
+
+    def __init__(self, notices: list[list[str]]):
+        self.family = np.array([f for f, own in enumerate(notices) for _ in own])
+        self.pairs = [set(_words_and_pairs([n])[1].tolist()) for own in notices for n in own]
+        self.sizes = np.array([len(p) for p in self.pairs])
+
+    @cached_property
+    def having(self) -> dict[int, list[int]]:
+        found: dict[int, list[int]] = {}
+        for i, pairs in enumerate(self.pairs):
+            for pair in pairs:
+                found.setdefault(pair, []).append(i)
+        return found
 
+    def shared(self, pairs: np.ndarray) -> np.ndarray:
+        """How many of each notice's word pairs are among ``pairs``."""
+        hits = [i for pair in set(pairs.tolist()) for i in self.having.get(pair, ())]
+        return np.bincount(np.array(hits, np.int64), minlength=len(self.pairs))
 
-def similarity(text: str, notices: list[set[int]]) -> float:
-    """Largest share of a notice's word pairs that the text has."""
-    own = set(_features([text])[3].tolist())
-    return max(len(own & pairs) / len(pairs) for pairs in notices)
+    def ordinary(self, text: str) -> bool:
+        """Whether the text neither holds a notice nor is mostly a part of one."""
+        own = _words_and_pairs([text])[1]
+        shared = self.shared(own)
+        return bool((shared < MIN_SIMILARITY * self.sizes).all() and (shared.max() < 3 or shared.max() < MIN_SIMILARITY * len(set(own.tolist()))))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -86,46 +119,99 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # One paragraph a document, by hash, so that documents with many do not fill the sample.
     one = _paragraphs(drawn).where("trim(text) <> ''").groupBy("doc_id").agg(F.min_by(F.substring("text", 1, 10_000), F.xxhash64("doc_id", "paragraph")).alias("text"))
-    known = [pairs for notices in notice_pairs() for pairs in notices]
-    ordinary = [r.text for r in one.select("text").orderBy("text").collect() if similarity(r.text, known) < MIN_SIMILARITY]
+    notices = family_notices()
+    known = NoticePairs(notices)
+    ordinary = [r.text for r in one.select("text").orderBy("text").collect() if known.ordinary(r.text)]
     held, fitted = ordinary[::2], ordinary[1::2]
-    labelled = [(0.0, t) for t in fitted] + [(i + 1.0, n) for i, notices in enumerate(NOTICES.values()) for n in notices for _ in range(20)]
-
-    buckets, of, _, _ = _features([t for _, t in labelled])
-    order, rows = np.argsort(of, kind="stable"), []
-    cuts = np.searchsorted(of[order], np.arange(len(labelled) + 1))
-    for i, (label, _) in enumerate(labelled):
-        own, n = np.unique(buckets[order[cuts[i] : cuts[i + 1]]], return_counts=True)
+    # Short notices count more: they have few words to be told by.
+    labelled = [(0.0, t) for t in fitted]
+    labelled += [(i + 1.0, n) for i, (short, own) in enumerate(zip(NOTICES.values(), notices)) for n in own for _ in range(20 if n in short else 2)]
+
+    rows = []
+    for label, text in labelled:
+        words, pairs, _ = _words_and_pairs([text])
+        own, n = np.unique(np.concatenate([words, pairs]) % np.uint64(BUCKETS), return_counts=True)
         rows.append((label, Vectors.sparse(BUCKETS, own.tolist(), (n / np.sqrt(max(1, n.sum()))).tolist())))
     table = docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(2)
     fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25, standardization=False).fit(table)
-    model = LicenceModel(fit.coefficientMatrix.toArray().T.copy(), fit.interceptVector.toArray())
+    model = LicenceModel(fit.coefficientMatrix.toArray().T.copy(), fit.interceptVector.toArray(), known)
     if held:
-        model.least = max(0.5, float(np.quantile(1 - model.probabilities(held)[:, 0], 0.999)))
+        words, pairs, first = _words_and_pairs(held)
+        model.least = max(0.5, float(np.quantile(1 - model.probabilities(words, pairs, first[:-1], first[1:])[:, 0], 0.999)))
     return model
 
 
+def _runs(doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of each run to judge: it starts and ends with a word and stays in one document."""
+    lines, worded = np.arange(len(doc)), np.diff(first) > 0
+    found = []
+    for n in RUNS:
+        start = lines[: max(0, len(lines) - n + 1)]
+        end = start + n - 1
+        own = (doc[start] == doc[end]) & worded[start] & worded[end]
+        found.append((start[own], end[own]))
+    return np.concatenate([s for s, _ in found]), np.concatenate([e for _, e in found])
+
+
+def find_notices(texts: list[str | None], model: LicenceModel, min_similarity: float = MIN_SIMILARITY) -> Iterator[tuple[int, int, int, str, float, float]]:
+    """(text, first line, lines, family, probability, similarity) of all notices; of overlapping runs the one that has most of a notice counts."""
+    split = [(t or "").split("\n") for t in texts]
+    doc = np.repeat(np.arange(len(texts)), [len(s) for s in split])
+    begin = np.searchsorted(doc, np.arange(len(texts)))
+    words, pairs, first = _words_and_pairs([line for s in split for line in s])
+    start, end = _runs(doc, first)
+    chances = model.probabilities(words, pairs, first[start], first[end + 1])
+    inside = lambda a, b: pairs[first[a] : max(first[a], first[b + 1] - 1)]
+    met = []
+    for at in np.flatnonzero(1 - chances[:, 0] > model.least).tolist():
+        a, b = int(start[at]), int(end[at])
+        shared = model.notices.shared(inside(a, b))
+        likeness = shared / model.notices.sizes
+        # Families have paragraphs in common, so the closer text counts as well as the model.
+        best = int((likeness * chances[at, 1:][model.notices.family]).argmax())
+        if likeness[best] >= min_similarity:
+            met.append((-int(shared[best]), b - a, a, best, float(1 - chances[at, 0])))
+    taken: set[int] = set()
+    for shared, more, a, best, chance in sorted(met):
+        b, notice = a + more, model.notices.pairs[best]
+        if not taken.isdisjoint(range(a, b + 1)):
+            continue
+        has = lambda a, b: len(notice.intersection(inside(a, b).tolist()))
+        while a < b and has(a + 1, b) == -shared:
+            a += 1
+        while a < b and has(a, b - 1) == -shared:
+            b -= 1
+        taken.update(range(a, b + 1))
+        yield int(doc[a]), a - int(begin[doc[a]]), b - a + 1, model.families[model.notices.family[best]], chance, -shared / len(notice)
+    for i, text in enumerate(texts):
+        for tag in _SPDX.finditer(text or ""):
+            line = text.count("\n", 0, tag.start())
+            if int(begin[i]) + line not in taken:
+                yield from ((i, line, 1, family, 1.0, 1.0) for family in spdx_families(tag[1]))
+
+
+def spdx_families(expression: str) -> list[str]:
+    """Families of the licences in an SPDX expression, in order; others are left out."""
+    names = re.findall(r"[A-Za-z][\w.+-]*", re.sub(r"\bWITH\s+\S+", "", expression, flags=re.IGNORECASE))
+    found = [max((f for f in NOTICES if re.match(rf"{f}(-|$)", name, re.IGNORECASE)), key=len, default=None) for name in names]
+    return [f for f in dict.fromkeys(found) if f]
+
+
 def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """doc_id, paragraph (line number), family, probability and similarity of every confirmed licence notice.
+    """doc_id, paragraph (number of the first line), lines, family, probability and similarity of every confirmed licence notice.
 
     Null, empty and blank paragraphs are never reported; repeated rows are reported as often as they come.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, notices = shared.value, notice_pairs()
         for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            split = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if line.strip()]
-            chances = model.probabilities([line for _, _, line in split])
-            rows = []
-            for at in np.flatnonzero(1 - chances[:, 0] > model.least).tolist():
-                i, n, line = split[at]
-                family = int(chances[at, 1:].argmax())
-                if (likeness := similarity(line, notices[family])) >= min_similarity:
-                    rows.append((batch.column("doc_id")[i].as_py(), n, model.families[family], float(1 - chances[at, 0]), likeness))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
-
-    schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())])
+            ids = batch.column("doc_id")
+            found = sorted(find_notices(batch.column("text").to_pylist(), shared.value, min_similarity))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (ids[i].as_py(), *notice))) for i, *notice in found], schema)
+
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("paragraph", pa.int32()), ("lines", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())]
+    )
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(classify, "doc_id long, paragraph int, family string, probability double, similarity double")
+    return narrow.mapInArrow(classify, "doc_id long, paragraph int, lines int, family string, probability double, similarity double")

@@ -243,6 +243,26 @@ def test_licence_notices_are_found_in_unseen_wording(spark):
     assert got == {(80, 1, "MIT"), (81, 0, "Apache")}
 
 
+def test_licence_texts_headers_and_wrapped_notices_are_found(spark):
+    rng = random.Random(12)
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        software and associated documentation files (the "Software"), to deal in the Software without
+        restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+        Software is furnished to do so, subject to the following conditions:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:"""
+    notices = [mit, gpl, bsd, "Licensed under the Apache License,\nVersion 2.0.", "// SPDX-License-Identifier: (LGPL-2.1-only OR ISC)"]
+    texts = [words(rng, 30) + "\n" + words(rng, 12) for _ in range(80)] + [f"{words(rng, 9)}\n{n}\n{words(rng, 9)}" for n in notices]
+    docs = documents(spark, [*texts, "SPDX-License-Identifier: ISC"])
+    got = sorted((r.doc_id, r.paragraph, r.lines, r.family) for r in license_scan.scan(docs, license_scan.train(docs)).collect())
+    assert got == [(80, 1, 5, "MIT"), (81, 1, 4, "GPL"), (82, 1, 2, "BSD"), (83, 1, 2, "Apache"), (84, 1, 1, "LGPL")]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = documents(spark, ["x"]).limit(0)
     for result in (
