@@ -7,6 +7,7 @@ out one quarter at a time, and only lines that then share the other three
 quarters with a different line leave out the single characters of that quarter.
 A fine variant is made of its position too, so all lines that share one differ
 in that character alone; the earliest is kept and no pairs are written.
+Short lines would be within one edit by chance, so only their exact repeats are removed.
 Everything runs on DataFrame functions.
 """
 
@@ -23,10 +24,10 @@ PARTS = 4
 BROADCAST_ROWS = 2_000_000
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """doc_id, line_no (from 0), text in lower case without outer spaces, and its hashes; short lines are left out."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0), text in lower case without outer spaces, and its hashes; lines of white space are left out."""
     split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
-    lines = split.select("doc_id", "line_no", F.lower(F.trim("line")).alias("line")).where(F.length("line") >= min_chars)
+    lines = split.select("doc_id", "line_no", F.lower(F.trim("line")).alias("line")).where(F.col("line").rlike(r"(?U)\S"))
     return lines.withColumns({"key": F.xxhash64("line"), "check": F.hash("line")})
 
 
@@ -85,14 +86,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
 
     Lines are compared in lower case without outer spaces; the earliest by
     (doc_id, line_no) stays. ``edited`` tells a line that differs by one character from
-    an exact repeat. Lines under ``min_chars`` characters, and so null, empty
-    and blank ones, are never removed. Of repeated rows with one doc_id, lines
+    an exact repeat. Of lines under ``min_chars`` characters only exact repeats are
+    removed; null, empty and blank ones never are. Of repeated rows with one doc_id, lines
     with equal numbers count as one line. An empty table gives no rows.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     texts = lines.groupBy("key", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"), F.count("*").alias("n"))
     exact = texts.where("n > 1").select("key", "kept", F.lit(False).alias("edited"))
-    near = _near(lines).select("key", "kept", F.lit(True).alias("edited"))
+    near = _near(lines.where(F.length("line") >= min_chars)).select("key", "kept", F.lit(True).alias("edited"))
     earliest = exact.union(near).groupBy("key").agg(F.min(F.struct("kept", "edited")).alias("first")).select("key", "first.*")
     # Stored, so that the join below is a stage of its own whose large partitions (one line in many documents) Spark can split.
     earliest = checkpointed(earliest)

@@ -125,6 +125,13 @@ def test_line_dedup_matches_brute_force(spark):
             assert kept[d].text == left and kept[d].line == "x"
 
 
+def test_short_lines_are_removed_only_as_exact_repeats(spark):
+    docs = documents(spark, ["All rights reserved.\n\t\n\r\nOne", " all rights reserved. \n\t\n\r\nOnes", "All right reserved.\n\nTwo"])
+    got = [(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no, r.edited) for r in line_dedup.repeated_lines(docs).collect()]
+    assert got == [(1, 0, 0, 0, False)]
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}[1] == "\t\n\r\nOnes"
+
+
 def test_decontamination_finds_items_and_leaves_clean_texts(spark):
     rng = random.Random(5)
     items = [words(rng, n) for n in (12, 20, 33, 47, 90)] + [None, "", "one"]
