@@ -214,6 +214,15 @@ def test_passages_are_cut_by_their_offsets(spark):
     assert texts[2][got[0].start : got[0].end].strip() == passage.upper()
 
 
+def test_passages_go_on_inside_sentences_and_short_whole_lines_count(spark):
+    rng = random.Random(13)
+    head, middle, tail, line = words(rng, 15), words(rng, 8), words(rng, 15), words(rng, 4)
+    shared = f"{head}. {middle}. {tail}"
+    texts = [f"{words(rng, 5)} {shared} {words(rng, 5)}.", f"{words(rng, 6)} {shared} {words(rng, 6)}.", f"{words(rng, 9)}\n{line}\n{words(rng, 9)}", f"{line}\n{words(rng, 9)}. {middle}. {words(rng, 5)}"]
+    got = {(r.doc_id, texts[r.doc_id][r.start : r.end].strip(), r.words, r.kept_doc_id) for r in passage_dedup.repeated_passages(documents(spark, texts)).collect()}
+    assert got == {(1, shared, 38, 0), (3, line, 4, 2)}
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = random.Random(10)
     codes = [rng.getrandbits(63) for _ in range(150)] + [5] * 40
