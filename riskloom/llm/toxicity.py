@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -143,19 +143,29 @@ def segments(texts: list[str | None], model: ToxicWords) -> Iterator[tuple[int,
         yield int(end - start), maximal_segments((hits[a:b] - start).tolist(), gains[hits[a:b]].tolist()) if b > a else []
 
 
+def poisson_tail(k: int, expected: float) -> float:
+    """Chance of at least ``k`` events (one or more) where ``expected`` are the mean; summed away from the mean, where terms shrink."""
+    if expected <= 0:
+        return 0.0
+    above = k > expected
+    i = k if above else k - 1
+    term = total = exp(i * log(expected) - expected - lgamma(i + 1))
+    while term > 1e-15 * total:
+        term *= expected / (i + 1) if above else i / expected
+        i += 1 if above else -1
+        total += term
+    return total if above else 1 - total
+
+
 def document_score(words: int, found: list[tuple[int, int, float]], model: ToxicWords) -> float:
     """0 to 1; 0.5 where a clean text would have such segments with a chance of ``SIGNIFICANCE``.
 
     The chance of at least k segments of some score in clean text is a Poisson tail; the least over k counts.
     """
     chance = 1.0
-    for k, score in enumerate(sorted((s for _, _, s in found), reverse=True)[:20], 1):
+    for k, score in enumerate(sorted((s for _, _, s in found), reverse=True), 1):
         expected = model.rate * max(1, words) * exp(-model.decay * score)
-        term = tail = exp(-expected) * expected**k / exp(sum(map(log, range(1, k + 1))))
-        for i in range(k + 1, k + 30):
-            term *= expected / i
-            tail += term
-        chance = min(chance, tail)
+        chance = min(chance, poisson_tail(k, expected))
     return SIGNIFICANCE / (SIGNIFICANCE + chance)
 
 

@@ -186,6 +186,13 @@ def test_maximal_segments_match_their_definition():
         assert all(b <= c for (_, b, _), (c, _, _) in zip(found, found[1:]))
 
 
+def test_long_clean_texts_with_a_weak_hit_score_low():
+    law = toxicity.ToxicWords(np.array([], np.uint64), np.array([]), decay=0.25, rate=3e-4)
+    assert toxicity.document_score(500_000, [(0, 1, 4.0)], law) < 0.01
+    assert toxicity.document_score(50_000, [(i, i + 1, 4.0) for i in range(40)], law) > 0.99
+    assert toxicity.poisson_tail(3, 2.0) == pytest.approx(1 - 5 * np.exp(-2)) and toxicity.poisson_tail(1, 5_000.0) == 1
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(8)
     alphabets = {"aa": "abcde", "bb": "bcdef", "cc": "éàxyz"}
