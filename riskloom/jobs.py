@@ -21,7 +21,7 @@ from riskloom.functions.lookups import HIGH_RISK_FAMILIES
 from riskloom.operators import allocation as alloc
 from riskloom.operators import backlog, clients, cohorts, drift, factors, features, feed, finance, kpis, options, requests, rollups, training
 from riskloom.plans import exports, models, refresh, scoring
-from riskloom.plans.models import TreeParams
+from riskloom.plans.boosting import TreeParams
 from riskloom.sources import snapshots
 from riskloom.sources.tables import Tables, live_orders, table_path
 from riskloom.streaming import rollups as streams
@@ -383,6 +383,11 @@ def model_versions(spark, data_dir, params: TreeParams | None = None) -> DataFra
     return models.model_versions(spark, models.default_store(spark, data_dir))
 
 
+def model_backtest(spark, data_dir, cutoff="2025-01-01", params: TreeParams | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return scoring.backtest(t.orders, t.accounts, f"{work_dir(spark, data_dir, 'backtests')}/{uuid.uuid4().hex}", cutoff, params)
+
+
 def feature_importances(spark, data_dir) -> DataFrame:
     bundle, _ = _bundle(spark, data_dir)
     return scoring.feature_importances(spark, bundle)

@@ -28,6 +28,8 @@ NUMERIC = ["on_hold_days", "referred_sales_days", "initial_outreach_days", "pmc_
 FLAGS = ["dependency_delay", "prev_deployed", "special_handling"]
 ORDER_FEATURE_COLUMNS = ["impl_type", "product_family", "sales_type"] + NUMERIC + FLAGS
 ACCOUNT_FEATURE_COLUMNS = ["business_type", "territory", "csm_model"]
+#: Values of all encoders together that one broadcast row may hold.
+MAX_MAPPED_VALUES = 2_000
 
 
 def truth(c: Column) -> Column:
@@ -102,12 +104,12 @@ def training_durations(orders: DataFrame, since="2020-01-01") -> DataFrame:
     return live.select("order_id", m.alias("mtti"))
 
 
-def training_set(orders: DataFrame, accounts: DataFrame, since="2020-01-01") -> DataFrame:
-    """Live bookings since a date with 0 < mtti < 1000, features and target."""
+def training_set(orders: DataFrame, accounts: DataFrame, since="2020-01-01", *conds: Column) -> DataFrame:
+    """Live bookings since a date with 0 < mtti < 1000, features and target; ``conds`` narrow the orders further."""
     since = dates.as_date(since)
     m = F.col("mtti_days")
     j = _featured(
-        orders, accounts, F.col("created_date") >= F.lit(since), (m > 0) & (m < 1000), extra=["mtti_days"]
+        orders, accounts, F.col("created_date") >= F.lit(since), (m > 0) & (m < 1000), *conds, extra=["mtti_days"]
     )
     return j.select("order_id", *feature_columns(), F.col("mtti_days").alias("mtti"))
 
@@ -157,18 +159,24 @@ def encoder_table(training: DataFrame) -> DataFrame:
     ).orderBy("column_name", "idx")
 
 
-def encode(features: DataFrame, encoder: DataFrame) -> DataFrame:
-    """Replace each categorical by its index; unseen values become 0."""
+def encode(features: DataFrame, encoder: DataFrame, values: int) -> DataFrame:
+    """Replace each categorical by its index; unseen values become 0.
+
+    An encoder of few ``values`` goes to every task as one row of maps; a larger one is joined column by column.
+    """
+    if values <= MAX_MAPPED_VALUES:
+        entry = F.struct("value", "idx")
+        maps = [F.map_from_entries(F.collect_list(F.when(F.col("column_name") == c, entry))).alias(f"_{c}_map") for c in CATEGORICAL]
+        joined = features.crossJoin(F.broadcast(encoder.agg(*maps)))
+        index = {f"{c}_enc": F.coalesce(F.try_element_at(f"_{c}_map", F.col(c)), F.lit(0)) for c in CATEGORICAL}
+        return joined.withColumns(index).drop(*[f"_{c}_map" for c in CATEGORICAL])
     out = features
     for c in CATEGORICAL:
-        enc = encoder.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias(f"_{c}_v"), F.col("idx").alias(f"{c}_enc")
-        )
-        out = out.join(enc, out[c] == enc[f"_{c}_v"], "left").drop(f"_{c}_v")
-        out = out.withColumn(f"{c}_enc", F.coalesce(F.col(f"{c}_enc"), F.lit(0)).cast("int"))
+        enc = encoder.where(F.col("column_name") == F.lit(c)).select(F.col("value").alias(c), F.col("idx").alias(f"{c}_enc"))
+        out = out.join(enc, c, "left").withColumn(f"{c}_enc", F.coalesce(F.col(f"{c}_enc"), F.lit(0)))
     return out
 
 
 def encode_categoricals(features: DataFrame, encoder: DataFrame) -> DataFrame:
-    enc = encode(features, encoder)
+    enc = encode(features, encoder, encoder.count())
     return enc.select("order_id", *[f"{c}_enc" for c in CATEGORICAL])

@@ -17,16 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import math
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,37 +30,23 @@ from pyspark.sql.utils import AnalysisException
 from riskloom.functions import lookups, tiers
 from riskloom.operators import features as feat
 from riskloom.operators import training as tr
+from riskloom.plans.boosting import TreeParams, Trees, fit_trees, predictions, range_limits
+from riskloom.sources.files import lease
 
-VECTOR_INPUTS = [f"{c}_enc" for c in feat.CATEGORICAL] + [c for c in feat.FEATURES if c not in feat.CATEGORICAL]
-
-
-@dataclass
-class TreeParams:
-    """Boosting parameters (defaults are the production settings)."""
-
-    num_trees: int = 300
-    max_depth: int = 6
-    step_size: float = 0.08
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    min_instances_per_node: int = 5
-    seed: int = 42
-    test_fraction: float = 0.2
-    #: Training rows in each task; it also sets how rows are drawn, so other values give other trees.
-    rows_per_partition: int = 50_000
+MODEL_INPUTS = [f"{c}_enc" for c in feat.CATEGORICAL] + [c for c in feat.FEATURES if c not in feat.CATEGORICAL]
 
 
 @dataclass
 class ModelBundle:
-    classifier: GBTClassificationModel
-    regressor: GBTRegressionModel
+    classifier: Trees
+    regressor: Trees
     encoder: DataFrame
     encoder_rows: int
     training_rows: int
     p50: float
     p75: float
     p90: float
-    auc: float
+    auc: float | None
     version: str
     path: str
 
@@ -87,10 +69,6 @@ def default_store(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/riskloom/models/{key}"
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=VECTOR_INPUTS, outputCol="features", handleInvalid="keep")
-
-
 def _read_current(spark: SparkSession, store: str):
     try:
         ptr = spark.read.parquet(f"{store}/current")
@@ -111,8 +89,8 @@ def load_version(spark: SparkSession, path: str, version: str) -> ModelBundle:
     meta = spark.read.parquet(f"{path}/meta").first()
     encoder = spark.read.parquet(f"{path}/encoder")
     return ModelBundle(
-        classifier=GBTClassificationModel.load(f"{path}/classifier"),
-        regressor=GBTRegressionModel.load(f"{path}/regressor"),
+        classifier=Trees.of(spark.read.parquet(f"{path}/classifier")),
+        regressor=Trees.of(spark.read.parquet(f"{path}/regressor")),
         encoder=encoder,
         encoder_rows=int(meta["encoder_rows"]),
         training_rows=int(meta["training_rows"]),
@@ -156,12 +134,12 @@ def exact_auc(scored: DataFrame, label: str = "is_high_risk", prob: str = "p_hig
     return float(ev.evaluate(scored.select(F.col(prob).cast("double").alias(prob), F.col(label).cast("double"))))
 
 
-def fit_version(spark: SparkSession, training: DataFrame, store: str, params: TreeParams | None = None) -> ModelBundle:
-    """Train both models on ``training`` (training_set rows) and publish a new version."""
-    params = params or TreeParams()
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    path = f"{store}/versions/{version}"
+def fit_models(training: DataFrame, path: str, version: str, params: TreeParams, hold_out: bool = True) -> ModelBundle:
+    """Train both models on ``training`` (training_set rows) and store everything that scoring needs below ``path``.
 
+    With ``hold_out`` the test part of the split is left out of training and gives the AUC; else there is none.
+    """
+    spark = training.sparkSession
     base = training.checkpoint(eager=True)
     thresholds = tr.mtti_thresholds(base)
     t = thresholds.first()
@@ -169,71 +147,85 @@ def fit_version(spark: SparkSession, training: DataFrame, store: str, params: Tr
     if n == 0:
         raise ValueError("no training rows: cannot fit the duration-risk models")
 
-    feat.encoder_table(base).write.mode("overwrite").parquet(f"{path}/encoder")
+    feat.encoder_table(base).write.parquet(f"{path}/encoder")
     encoder = spark.read.parquet(f"{path}/encoder")
     encoder_rows = encoder.count()
 
     labeled = labeled_training(base, thresholds)
-    # Stored, so that later checks of this version never test it on rows it was trained on.
-    tr.split_cuts(labeled, params.test_fraction, params.seed).withColumn("seed", F.lit(params.seed)).write.parquet(f"{path}/split")
-    labeled = held_out_flag(labeled, path)
-    encoded = feat.encode(labeled, encoder)
-    data = _assembler().transform(encoded).select("order_id", "features", "is_high_risk", "log_mtti", "in_test")
-    # boosting runs hundreds of sequential rounds; size partitions by rows so
-    # small training sets are not split into many near-empty tasks per round
-    parts = max(1, math.ceil(n / params.rows_per_partition))
-    data = data.repartition(parts).checkpoint(eager=True)
-    train = data.where(~F.col("in_test"))
-    test = data.where(F.col("in_test"))
-
-    common = dict(
-        maxIter=params.num_trees, maxDepth=params.max_depth, stepSize=params.step_size,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, seed=params.seed, cacheNodeIds=True,
-        checkpointInterval=10, featuresCol="features",
-    )
-    # the two fits are independent Spark jobs; submitting them from two
-    # threads lets the scheduler interleave their (sequential) boosting rounds
+    if hold_out:
+        # Stored, so that later checks of this version never test it on rows it was trained on.
+        tr.split_cuts(labeled, params.test_fraction, params.seed).withColumn("seed", F.lit(params.seed)).write.parquet(f"{path}/split")
+        labeled = held_out_flag(labeled, path)
+    else:
+        labeled = labeled.withColumn("in_test", F.lit(False))
+    if n > params.max_rows:
+        labeled = tr.training_sample(labeled, 1.0, params.max_rows, params.seed)
+    encoded = feat.encode(labeled, encoder, encoder_rows).withColumn("key", tr.order_hash(params.seed))
+    data = encoded.select("key", *MODEL_INPUTS, "is_high_risk", "log_mtti", "in_test").repartition(1).checkpoint(eager=True)
+    train, test = data.where(~F.col("in_test")), data.where("in_test")
+
+    limits = range_limits(train, MODEL_INPUTS)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        clf_f = pool.submit(GBTClassifier(labelCol="is_high_risk", **common).fit, train)
-        reg_f = pool.submit(GBTRegressor(labelCol="log_mtti", **common).fit, train)
-        clf, reg = clf_f.result(), reg_f.result()
-
-    probs = clf.transform(test).select(
-        "is_high_risk", vector_to_array(F.col("probability"))[1].alias("p_high")
-    )
-    auc = exact_auc(probs)
-
-    clf.write().overwrite().save(f"{path}/classifier")
-    reg.write().overwrite().save(f"{path}/regressor")
+        fits = [
+            pool.submit(fit_trees(train, MODEL_INPUTS, target, binary, limits, params).write.parquet, f"{path}/{name}")
+            for name, target, binary in (("classifier", "is_high_risk", True), ("regressor", "log_mtti", False))
+        ]
+        for fit in fits:
+            fit.result()
+
+    auc = None
+    if hold_out:
+        classifier = Trees.of(spark.read.parquet(f"{path}/classifier"))
+        auc = exact_auc(test.select("is_high_risk", chance(predictions([classifier], _inputs())[0]).alias("p_high")))
     spark.createDataFrame(
         [(version, n, p50, p75, p90, auc, encoder_rows, params.num_trees)],
         "version string, training_rows long, p50 double, p75 double, p90 double, auc double, "
         "encoder_rows long, num_trees int",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+    ).coalesce(1).write.parquet(f"{path}/meta")
+    return load_version(spark, path, version)
+
+
+def fit_version(spark: SparkSession, training: DataFrame, store: str, params: TreeParams | None = None) -> ModelBundle:
+    """Train both models and publish them as a new version."""
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    path = f"{store}/versions/{version}"
+    bundle = fit_models(training, path, version, params or TreeParams())
     # publish: readers pick the newest pointer row, so this append is the switch
     spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], "version string, path string, published_at timestamp").coalesce(1).write.mode(
         "append"
     ).parquet(f"{store}/current")
-    return load_version(spark, path, version)
+    return bundle
 
 
-def score_columns(df: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Add ``p_high`` (classifier probability) and ``log_pred`` (regressor output).
+def load_or_fit(spark: SparkSession, training: DataFrame, store: str, params: TreeParams | None = None) -> tuple[ModelBundle, bool]:
+    """The published models, and whether they were there already.
 
-    ``df`` holds the 16 feature columns. Encoding is a broadcast join when
-    the encoder's row count is within the checked bound, else a shuffle join.
+    Where there are none yet, one job trains and publishes them; others that start meanwhile wait for its version.
     """
-    encoded = feat.encode(df, bundle.encoder)
-    vec = _assembler().transform(encoded)
-    clf = bundle.classifier.copy()
-    clf.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_cls")
-    reg = bundle.regressor.copy()
-    reg.setPredictionCol("log_pred")
-    out = reg.transform(clf.transform(vec))
-    return out.withColumn("p_high", vector_to_array(F.col("_prob"))[1]).drop(
-        "features", "_prob", "_raw", "_cls", *[f"{c}_enc" for c in feat.CATEGORICAL]
-    )
+    while True:
+        bundle = load_current(spark, store)
+        if bundle is not None:
+            return bundle, True
+        with lease(spark, store) as alone:
+            if alone:
+                bundle = load_current(spark, store)  # published between the two looks
+                return (bundle, True) if bundle else (fit_version(spark, training, store, params), False)
+        time.sleep(2)
+
+
+def _inputs() -> list[Column]:
+    return [F.col(c).cast("double") for c in MODEL_INPUTS]
+
+
+def chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def score_columns(df: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Add ``p_high`` (classifier probability) and ``log_pred`` (regressor output) to rows with the 16 feature columns."""
+    encoded = feat.encode(df, bundle.encoder, bundle.encoder_rows)
+    scored = encoded.withColumn("_sums", predictions([bundle.classifier, bundle.regressor], _inputs()))
+    return scored.select(*df.columns, chance(F.col("_sums")[0]).alias("p_high"), F.col("_sums")[1].alias("log_pred"))
 
 
 def risk_score(p: Column) -> Column:
@@ -251,8 +243,8 @@ def predicted_days(log_pred: Column, cap: bool = True) -> Column:
 
 def feature_importances(bundle: ModelBundle) -> list[tuple[str, str, float]]:
     """(feature, readable label, importance) for the 16 features; sums to 1."""
-    imp = bundle.classifier.featureImportances.toArray()
-    names = [c.removesuffix("_enc") for c in VECTOR_INPUTS]
+    imp = bundle.classifier.importances(len(MODEL_INPUTS))
+    names = [c.removesuffix("_enc") for c in MODEL_INPUTS]
     return [(n, lookups.FEATURE_LABELS[n], float(v)) for n, v in zip(names, imp)]
 
 

@@ -27,10 +27,7 @@ from riskloom.sources.tables import live_orders
 def train_or_load(spark: SparkSession, orders: DataFrame, accounts: DataFrame, store: str,
                   params: TreeParams | None = None) -> tuple[ModelBundle, bool]:
     """Use the published models when present, else train and publish them."""
-    bundle = models.load_current(spark, store)
-    if bundle is not None:
-        return bundle, True
-    return models.fit_version(spark, feat.training_set(orders, accounts), store, params), False
+    return models.load_or_fit(spark, feat.training_set(orders, accounts), store, params)
 
 
 def train_or_load_frame(spark: SparkSession, bundle: ModelBundle, loaded: bool) -> DataFrame:
@@ -81,6 +78,31 @@ def score_bookings(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle,
     )
 
 
+def backtest(orders: DataFrame, accounts: DataFrame, path: str, cutoff="2025-01-01", params: TreeParams | None = None) -> DataFrame:
+    """How well models of all bookings created before ``cutoff`` would have scored the later ones.
+
+    Encoder and thresholds come from the earlier bookings alone too. The models
+    are stored below ``path`` and never published. One row for all later
+    bookings and one for each score tier, also where none has it.
+    """
+    created, cutoff = F.col("created_date"), dates.as_date(cutoff)
+    earlier = feat.training_set(orders, accounts, "2020-01-01", created < F.lit(cutoff))
+    bundle = models.fit_models(earlier, path, f"before-{cutoff}", params or TreeParams(), hold_out=False)
+    later = models.score_columns(feat.training_set(orders, accounts, "2020-01-01", created >= F.lit(cutoff)), bundle)
+    scored = later.select(
+        F.array(F.lit("All"), tiers.score_tier(models.risk_score(F.col("p_high")))).alias("tiers"),
+        (F.col("mtti") > bundle.p75).cast("int").alias("late"), "mtti", "p_high",
+        models.predicted_days(F.col("log_pred")).alias("predicted"),
+    ).checkpoint(eager=True)
+    auc = models.exact_auc(scored, "late") if scored.select("late").distinct().count() == 2 else None
+    figures = scored.select(F.explode("tiers").alias("tier"), "late", "mtti", "predicted").groupBy("tier").agg(
+        F.count("*").alias("bookings"), F.sum("late").alias("late"), F.avg("late").alias("late_share"),
+        F.avg("mtti").alias("avg_mtti"), F.avg("predicted").alias("avg_predicted"),
+    )
+    rows = orders.sparkSession.createDataFrame([("All", auc), ("High", None), ("Medium", None), ("Low", None)], "tier string, auc double")
+    return rows.join(figures, "tier", "left").fillna(0, ["bookings", "late"]).select(*figures.columns, "auc")
+
+
 def backlog_forecast_rows(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Predicted days, creation date, territory and first-year value of every open backlog booking."""
     in_backlog = F.col("status") == F.lit(tiers.BACKLOG)
@@ -217,18 +239,14 @@ def cohort_bookings_scored(orders: DataFrame, accounts: DataFrame, bundle: Model
     ).orderBy("position")
 
 
-def predict_requests(requests: DataFrame, bundle: ModelBundle, only_valid: bool = True) -> DataFrame:
-    """Score what-if requests; by default only requests that pass validation."""
-    rows = requests
-    if only_valid:
-        valid = req.request_validation(requests).where(F.col("valid")).select("request_id")
-        rows = requests.join(valid, "request_id", "left_semi")
-    feats = feat.request_features(rows)
-    scored = models.score_columns(feats, bundle)
+def predict_requests(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """One row per what-if request; a request that fails validation isn't scored and has only nulls beside its id."""
+    valid = req.request_validation(requests).where("valid").select("request_id")
+    scored = models.score_columns(feat.request_features(requests.join(valid, "request_id", "left_semi")), bundle)
     score = models.risk_score(F.col("p_high"))
     days = F.bround(F.greatest(F.lit(1.0), F.expm1(F.col("log_pred"))), 1)
     mtti_tier = tiers.duration_tier(days, bundle.p75, bundle.p90)
-    return scored.select(
+    predicted = scored.select(
         "request_id",
         score.alias("score"),
         tiers.score_tier(score).alias("risk_tier"),
@@ -236,6 +254,7 @@ def predict_requests(requests: DataFrame, bundle: ModelBundle, only_valid: bool
         mtti_tier.alias("mtti_tier"),
         lookups.lookup(lookups.TIER_RECOMMENDATIONS, mtti_tier).alias("recommendation"),
     )
+    return requests.select("request_id").join(predicted, "request_id", "left")
 
 
 def _prompt(subject: str, facts: dict[str, Column], days: Column, factors: Column) -> Column:
@@ -260,7 +279,7 @@ def prompt_column(requests: DataFrame, scored_accounts: DataFrame, bundle: Model
     factors = fac.factor_descriptions(feat.request_features(requests)).groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "name", "points"))).alias("factors")
     )
-    scored = predict_requests(requests, bundle).withColumnRenamed("risk_tier", "tier")
+    scored = predict_requests(requests, bundle).where("score IS NOT NULL").withColumnRenamed("risk_tier", "tier")
     rows = scored.join(requests, "request_id").join(factors, "request_id", "left")
     facts = {
         "sale": "sales_type", "implementation": "implementation_type", "product": "product_family",

@@ -36,7 +36,7 @@ def test_prompts_state_score_and_facts_of_requests_and_accounts(spark, scored):
     accounts = scoring.allocation_full(t.orders, t.accounts, bundle, 20, 5)
     rows = scoring.prompt_column(t.requests, accounts, bundle).collect()
     assert sum(r.subject == "account" for r in rows) == accounts.count() > 0
-    assert sum(r.subject == "request" for r in rows) == scoring.predict_requests(t.requests, bundle).count() > 0
+    assert sum(r.subject == "request" for r in rows) == scoring.predict_requests(t.requests, bundle).where("score IS NOT NULL").count() > 0
     assert all(f"{r.score} of 100 ({r.tier})" in r.prompt and "Facts: " in r.prompt for r in rows)
 
 
