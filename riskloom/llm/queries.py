@@ -14,6 +14,7 @@ from riskloom.llm import (
     binary_search,
     decontamination,
     language_id,
+    lexical_search,
     license_scan,
     line_dedup,
     packing,
@@ -87,3 +88,8 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     docs = _read(spark, data_dir, "documents")
     return license_scan.scan(docs, license_scan.train(docs))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return lexical_search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
