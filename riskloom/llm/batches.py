@@ -88,3 +88,24 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(min(size, len(words))):
         total = total * _BASE + words[i : i + n]
     return mix(total)
+
+
+class BestRows:
+    """The ``k`` rows with the highest scores for each query so far; equal scores rank by id.
+
+    ``rows`` holds query, score and id; ``floor`` is the least score that still enters for each query.
+    """
+
+    def __init__(self, floor: np.ndarray, k: int):
+        self.k, self.floor = k, floor.astype(np.int64)
+        self.rows = np.zeros((3, 0), np.int64)
+
+    def add(self, query: np.ndarray, score: np.ndarray, row_id: np.ndarray) -> None:
+        if not len(query):
+            return
+        rows = np.concatenate([self.rows, [query, score, row_id]], axis=1)
+        rows = rows[:, np.lexsort((rows[2], -rows[1], rows[0]))]
+        first = np.searchsorted(rows[0], np.arange(len(self.floor) + 1))
+        self.rows = rows[:, np.arange(rows.shape[1]) - first[rows[0]] < self.k]
+        full = np.flatnonzero(np.diff(first) >= self.k)
+        self.floor[full] = rows[1, first[full] + self.k - 1]

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import checkpointed, slices
+from riskloom.llm.batches import BestRows, checkpointed, slices
 
 #: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -63,22 +63,6 @@ def postings(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, schema)
 
 
-class _Best:
-    """The best ``k`` documents of each query so far."""
-
-    def __init__(self, queries: int, k: int):
-        self.k, self.floor = k, np.ones(queries, np.int64)
-        self.rows = np.zeros((3, 0), np.int64)  # query, score, document
-
-    def add(self, query: np.ndarray, score: np.ndarray, doc: np.ndarray) -> None:
-        rows = np.concatenate([self.rows, [query, score, doc]], axis=1)
-        rows = rows[:, np.lexsort((rows[2], -rows[1], rows[0]))]
-        first = np.searchsorted(rows[0], np.arange(len(self.floor) + 1))
-        self.rows = rows[:, np.arange(rows.shape[1]) - first[rows[0]] < self.k]
-        full = np.flatnonzero(np.diff(first) >= self.k)
-        self.floor[full] = rows[1, first[full] + self.k - 1]
-
-
 class _Queries:
     """Which queries hold each word, and the word's weight."""
 
@@ -104,7 +88,7 @@ class _Queries:
         return result
 
 
-def _visit(batch: pa.Table, queries: _Queries, best: _Best) -> None:
+def _visit(batch: pa.Table, queries: _Queries, best: BestRows) -> None:
     """Score the documents of one part of the index, stratum by stratum."""
     lists = [batch[c].combine_chunks() for c in ("terms", "counts")]
     term, count = (a.flatten().to_numpy() for a in lists)
@@ -147,7 +131,7 @@ def _rank(docs: DataFrame, items: list[tuple[int, set[bytes]]], k: int) -> DataF
     ids = np.array([item for item, _ in items], np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, held, size = _Best(len(ids), k), [], 0
+        best, held, size = BestRows(np.ones(len(ids)), k), [], 0
         for batch in batches:
             held.append(batch)
             size += len(batch.column("terms").flatten())
