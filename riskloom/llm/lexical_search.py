@@ -90,6 +90,8 @@ class _Queries:
 
 def _visit(batch: pa.Table, queries: _Queries, best: BestRows) -> None:
     """Score the documents of one part of the index, stratum by stratum."""
+    if not queries.size:
+        return
     lists = [batch[c].combine_chunks() for c in ("terms", "counts")]
     term, count = (a.flatten().to_numpy() for a in lists)
     doc = np.repeat(np.arange(batch.num_rows), np.diff(lists[0].offsets.to_numpy()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import (
     binary_search,
     decontamination,
+    html_extraction,
     language_id,
     lexical_search,
     license_scan,
@@ -93,3 +94,9 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty documents that share most with each benchmark item."""
     return lexical_search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, by the labelled pages that come with the library."""
+    model = html_extraction.train(html_extraction.labelled_pages(spark))
+    return html_extraction.extract(_read(spark, data_dir, "pages"), model).select("page_id", "url", "text", "n_chars")
