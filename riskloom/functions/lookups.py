@@ -134,13 +134,12 @@ SOLUTION_KEYWORDS = (
     ("Insights", "Revenue & Analytics"),
     ("Analytics", "Revenue & Analytics"),
 )
-SOLUTION_GROUP_ORDER = (
-    "Property Management",
-    "Screening & Leasing",
-    "Accounting & Finance",
-    "Revenue & Analytics",
-    "Other",
-)
+#: What to do next for a request of each score tier, as short tags.
+TIER_TAGS = {
+    "High": ("Assign Senior EM", "Flag Finance", "Weekly CSM"),
+    "Medium": ("Assign CSM", "30-day check-in"),
+    "Low": ("Standard process",),
+}
 
 
 def literal_map(d: dict) -> Column:

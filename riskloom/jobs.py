@@ -1,6 +1,7 @@
 """Entry points: one function per query, taking (spark, data_dir, **params).
 
-``data_dir`` is a folder holding the raw tables as ``<name>.parquet``. Jobs
+``data_dir`` is a folder holding the raw tables as ``<name>.parquet``, or one of
+clean tables that ``load_clean_tables`` published. Jobs
 that store results (models, exports, refreshed rollups, streaming tables)
 write under the shared folder named by ``spark.checkpoint.dir``, in a
 sub-folder keyed by the input folder, and return a DataFrame describing
@@ -16,10 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import tiers
-from riskloom.functions.lookups import HIGH_RISK_FAMILIES
+from riskloom.functions import dates, tiers
+from riskloom.functions.lookups import HIGH_RISK_FAMILIES, SOLUTION_KEYWORDS
 from riskloom.operators import allocation as alloc
-from riskloom.operators import backlog, clients, cohorts, drift, factors, features, feed, finance, kpis, options, requests, rollups, training
+from riskloom.operators import backlog, clients, cohorts, drift, factors, features, feed, finance, kpis, options, requests, rollups, timelines, training
 from riskloom.plans import exports, models, refresh, scoring
 from riskloom.plans.boosting import TreeParams
 from riskloom.sources import snapshots
@@ -196,8 +197,8 @@ def dashboard_dropdown_options(spark, data_dir) -> DataFrame:
     return options.dashboard_dropdown_options(t.feed, t.orders, t.accounts)
 
 
-def solution_groups(spark, data_dir) -> DataFrame:
-    return options.solution_groups(dropdown_options(spark, data_dir))
+def solution_groups(spark, data_dir, keywords=SOLUTION_KEYWORDS) -> DataFrame:
+    return options.solution_groups(dropdown_options(spark, data_dir), keywords)
 
 
 # ---------------------------------------------------------------- feed
@@ -241,24 +242,27 @@ def reasons_stream_counts(spark, data_dir, source=None, max_files=None) -> DataF
 
 # ---------------------------------------------------------------- snapshots
 
-def orders_snapshot_load(spark, data_dir, out_path=None) -> DataFrame:
+def load_clean_tables(spark, data_dir, folder=None) -> DataFrame:
+    """Publish a clean version of every table; returns how many rows each load read and wrote."""
     ensure_checkpoint_dir(spark)
-    out, _ = snapshots.orders_snapshot_load(spark, data_dir, out_path or work_dir(spark, data_dir, "snapshots/orders"))
-    return out
+    return snapshots.load_all(spark, data_dir, folder or work_dir(spark, data_dir, "clean"))
 
 
-def accounts_snapshot_load(spark, data_dir, out_path=None) -> DataFrame:
+def _clean_table(spark, data_dir, name, folder) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    out, _ = snapshots.accounts_snapshot_load(
-        spark, data_dir, out_path or work_dir(spark, data_dir, "snapshots/accounts")
-    )
-    return out
+    return snapshots.load(spark, data_dir, name, folder or work_dir(spark, data_dir, "clean"))
 
 
-def feed_snapshot_load(spark, data_dir, out_path=None) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    out, _ = snapshots.feed_snapshot_load(spark, data_dir, out_path or work_dir(spark, data_dir, "snapshots/feed"))
-    return out
+def orders_snapshot_load(spark, data_dir, folder=None) -> DataFrame:
+    return _clean_table(spark, data_dir, "crm_orders", folder)
+
+
+def accounts_snapshot_load(spark, data_dir, folder=None) -> DataFrame:
+    return _clean_table(spark, data_dir, "crm_accounts", folder)
+
+
+def feed_snapshot_load(spark, data_dir, folder=None) -> DataFrame:
+    return _clean_table(spark, data_dir, "booking_feed", folder)
 
 
 # ---------------------------------------------------------------- features and rules
@@ -428,6 +432,11 @@ def revenue_impact(spark, data_dir) -> DataFrame:
     return requests.revenue_impact(predict_requests(spark, data_dir), t.requests)
 
 
+def request_report(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return requests.request_report(predict_requests(spark, data_dir), t.requests, t.accounts)
+
+
 def prompt_column(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     bundle, _ = _bundle(spark, data_dir)
@@ -520,6 +529,42 @@ def feature_drift(spark, data_dir) -> DataFrame:
     return drift.feature_drift(features.training_set(t.orders, t.accounts), in_backlog)
 
 
+def status_flow(spark, data_dir, as_of="2026-06-30") -> DataFrame:
+    """Moves between statuses; the periods behind them are stored as a table of their own."""
+    t = _t(spark, data_dir)
+    periods = timelines.status_periods(t.history, t.orders, dates.as_date(as_of) + dt.timedelta(1))
+    return timelines.status_flow(stored(periods, spark, data_dir, "orders/status_periods"), as_of)
+
+
+def advice_follow_up(spark, data_dir, days=30) -> DataFrame:
+    t = _t(spark, data_dir)
+    return timelines.advice_follow_up(t.answers, t.history, t.orders, days)
+
+
+def go_live_chances(spark, data_dir, as_of="2026-06-30") -> DataFrame:
+    return timelines.go_live_chances(_t(spark, data_dir).orders, as_of)
+
+
+def risk_shifts(spark, data_dir, first="2021-01-01", last="2026-06-01") -> DataFrame:
+    return timelines.risk_shifts(_t(spark, data_dir).orders, first, last)
+
+
+def threshold_trend(spark, data_dir) -> DataFrame:
+    """Thresholds of each trailing year, from stored monthly summaries."""
+    durations = features.training_durations(_t(spark, data_dir).orders)
+    return timelines.threshold_trend(stored(timelines.duration_sketches(durations), spark, data_dir, "training/duration_sketches"))
+
+
+def feed_client_match(spark, data_dir, max_distance=1) -> DataFrame:
+    t = _t(spark, data_dir)
+    return clients.feed_client_match(t.feed, t.accounts, max_distance)
+
+
+def served_score_accuracy(spark, data_dir, p75=P75) -> DataFrame:
+    t = _t(spark, data_dir)
+    return clients.served_score_accuracy(t.served, t.orders, p75)
+
+
 def client_search(spark, data_dir, q="ridge") -> DataFrame:
     t = _t(spark, data_dir)
     return alloc.client_search(alloc.allocation_accounts(t.orders, t.accounts, 200), q)

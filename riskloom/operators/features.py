@@ -98,10 +98,10 @@ def rule_features(orders: DataFrame) -> DataFrame:
 
 
 def training_durations(orders: DataFrame, since="2020-01-01") -> DataFrame:
-    """order_id and mtti of the training rows, for thresholds and labels."""
+    """order_id, created_date and mtti of the training rows, for thresholds and labels."""
     m = F.col("mtti_days")
-    live = live_orders(orders, F.col("created_date") >= F.lit(dates.as_date(since)), (m > 0) & (m < 1000), columns=["mtti_days"])
-    return live.select("order_id", m.alias("mtti"))
+    live = live_orders(orders, F.col("created_date") >= F.lit(dates.as_date(since)), (m > 0) & (m < 1000), columns=["created_date", "mtti_days"])
+    return live.select("order_id", "created_date", m.alias("mtti"))
 
 
 def training_set(orders: DataFrame, accounts: DataFrame, since="2020-01-01", *conds: Column) -> DataFrame:

@@ -8,6 +8,7 @@ lists with a limit are cut by a distributed top-k before numbering.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import lookups
 from riskloom.functions.text import blank
-from riskloom.sources.tables import live_accounts, live_orders
+from riskloom.sources.tables import live_accounts, live_orders, once
 
 
 def _ascending(name: str, df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ FEED_LISTS = ("category", "product_name", "backlog_reason", "cancel_reason")
 
 def dashboard_dropdown_options(feed: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Dashboard option lists; each feed list is led by 'All'."""
-    lines = feed.select("line_id", *FEED_LISTS).distinct()
+    lines = once(feed.select("line_id", *FEED_LISTS), "line_id")
     live = live_orders(orders, columns=["impl_type", "product_family", "sales_type", "status"])
     acc = live_accounts(accounts).select("id", "business_type", "territory", "csm_model").distinct()
     parts = [
@@ -83,24 +84,18 @@ def dashboard_dropdown_options(feed: DataFrame, orders: DataFrame, accounts: Dat
     return _number(parts, lead_all=FEED_LISTS)
 
 
-def solution_group(name) -> F.Column:
-    """First keyword contained in the name (case-insensitive) decides the group."""
-    lowered = F.lower(name)
-    expr = None
-    for keyword, group in lookups.SOLUTION_KEYWORDS:
-        cond = lowered.contains(keyword.lower())
-        expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
-    return expr.otherwise(F.lit("Other"))
+def solution_groups(options: DataFrame, keywords: Sequence[tuple[str, str]] = lookups.SOLUTION_KEYWORDS) -> DataFrame:
+    """Group the 'sol_pm_primary' option list (at most 60 names) into families.
 
-
-def solution_groups(options: DataFrame) -> DataFrame:
-    """Group the 'sol_pm_primary' option list (at most 60 names) into families."""
-    names = options.where(F.col("option_list") == "sol_pm_primary").select(
-        F.col("value").alias("name"), F.col("position").alias("_pos")
-    )
-    grouped = names.withColumn("group_name", solution_group(F.col("name")))
-    order = lookups.literal_map({g: i for i, g in enumerate(lookups.SOLUTION_GROUP_ORDER)})
-    grouped = grouped.withColumn("_g", F.element_at(order, F.col("group_name")))
+    The first of ``keywords`` (keyword, group) that a name contains decides its group, whatever the case. Groups
+    are listed in the order in which the keywords name them, then 'Other'.
+    """
+    groups = [*dict.fromkeys(group for _, group in keywords), "Other"]
+    group = F.lit("Other")
+    for keyword, name in reversed(keywords):
+        group = F.when(F.lower("name").contains(keyword.lower()), name).otherwise(group)
+    names = options.where(F.col("option_list") == "sol_pm_primary").select(F.col("value").alias("name"), F.col("position").alias("_pos"))
+    grouped = names.withColumn("group_name", group).withColumn("_g", F.array_position(F.array(*map(F.lit, groups)), F.col("group_name")))
     return grouped.select(
         "name",
         "group_name",

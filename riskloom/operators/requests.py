@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import numeric
+from riskloom.functions import lookups, numeric
 from riskloom.functions.text import null_or_empty
 
 REQUIRED_TEXT = ["sales_type", "implementation_type", "product_family", "business_type", "territory"]
@@ -69,3 +69,30 @@ def revenue_impact(predicted: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(positive, at_risk).alias("at_risk"),
         F.when(positive, (charge - at_risk).cast("double")).alias("expected"),
     )
+
+
+def money_label(amount: Column) -> Column:
+    """Short text of a dollar amount: $1.2M, $340K or $523.5; ties round up."""
+    exact = numeric.exact(amount)
+    scaled = lambda unit, decimals: F.round(exact / F.lit(unit), decimals).cast(f"decimal(38,{decimals})").cast("string")
+    plain = F.regexp_replace(F.round(exact, 3).cast("decimal(38,3)").cast("string"), r"\.?0+$", "")
+    return F.when(exact >= 1_000_000, F.concat(F.lit("$"), scaled(1_000_000, 1), F.lit("M"))).when(
+        exact >= 1_000, F.concat(F.lit("$"), scaled(1_000, 0), F.lit("K"))
+    ).otherwise(F.concat(F.lit("$"), plain))
+
+
+def request_report(predicted: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Result sheet of every request: client, score, money at risk as short labels, and what to do.
+
+    Requests that failed validation keep their row, without score, labels and tags.
+    """
+    impact = revenue_impact(predicted, requests).select("request_id", "at_risk", "expected")
+    clients = accounts.select(F.col("id").alias("pmc_id"), F.col("name").alias("client_name"))
+    rows = predicted.join(impact, "request_id").join(requests.select("request_id", "pmc_id"), "request_id").join(clients, "pmc_id", "left")
+    tags = F.lit(None).cast("array<string>")
+    for tier, texts in lookups.TIER_TAGS.items():
+        tags = F.when(F.col("risk_tier") == tier, F.array(*map(F.lit, texts))).otherwise(tags)
+    return rows.select(
+        "request_id", "client_name", "score", "risk_tier", "predicted_mtti", money_label(F.col("at_risk")).alias("at_risk_label"),
+        money_label(F.col("expected")).alias("expected_label"), F.coalesce(tags, F.array().cast("array<string>")).alias("tags"),
+    )

@@ -270,3 +270,96 @@ s AS (
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS idx
 FROM s
 """
+
+_CHANGES = """
+  SELECT DISTINCT h.change_id, h.order_id, h.changed_at, h.new_status, o.pmc_id
+  FROM order_status_history h JOIN (SELECT DISTINCT order_id, pmc_id FROM crm_orders WHERE is_deleted = false) o USING (order_id)
+"""
+
+STATUS_FLOW = f"""
+WITH periods AS (
+  SELECT new_status AS from_status, changed_at,
+    lead(new_status) OVER later AS to_status, lead(changed_at) OVER later AS next_at
+  FROM ({_CHANGES}) WHERE changed_at < TIMESTAMP '2026-07-01'
+  WINDOW later AS (PARTITION BY order_id ORDER BY changed_at, change_id)),
+flows AS (
+  SELECT from_status, to_status, next_at IS NOT NULL AS ended, count(*) AS periods,
+    avg(epoch(coalesce(next_at, TIMESTAMP '2026-07-01') - changed_at) / 86400) AS avg_days,
+    median(epoch(coalesce(next_at, TIMESTAMP '2026-07-01') - changed_at) / 86400) AS median_days
+  FROM periods GROUP BY ALL)
+SELECT from_status, to_status, ended, periods,
+  CASE WHEN ended THEN periods / sum(periods) FILTER (WHERE ended) OVER (PARTITION BY from_status) END AS share, avg_days, median_days
+FROM flows
+"""
+
+ADVICE_FOLLOW_UP = f"""
+WITH changes AS ({_CHANGES}),
+asked AS (
+  SELECT a.answer_id, a.pmc_id, a.tier, c.order_id,
+    max((c.changed_at, c.change_id, coalesce(c.new_status, ''))) FILTER (WHERE c.changed_at <= a.answered_at) AS first,
+    max((c.changed_at, c.change_id, coalesce(c.new_status, ''))) FILTER (WHERE c.changed_at <= a.answered_at + INTERVAL 720 HOURS) AS later
+  FROM advisor_answers a LEFT JOIN changes c ON c.pmc_id = a.pmc_id
+  WHERE a.pmc_id IS NOT NULL GROUP BY ALL)
+SELECT answer_id, pmc_id, tier,
+  count(*) FILTER (WHERE first[3] = 'Backlog') AS open_orders,
+  count(*) FILTER (WHERE first[3] = 'Backlog' AND later[3] = 'Implemented') AS went_live,
+  count(*) FILTER (WHERE first[3] = 'Backlog' AND later[3] = 'Backlog') AS still_open,
+  count(*) FILTER (WHERE first[3] = 'Backlog' AND later[3] NOT IN ('Backlog', 'Implemented')) AS other
+FROM asked GROUP BY ALL
+"""
+
+GO_LIVE_CHANCES = """
+WITH bookings AS (
+  SELECT DISTINCT order_id, coalesce(product_family, 'Unknown') AS family, status = 'Backlog' AS open,
+    date_diff('day', created_date, DATE '2026-06-30') AS age, CASE WHEN status = 'Backlog' THEN age ELSE mtti_days END AS days
+  FROM crm_orders
+  WHERE is_deleted = false AND created_date <= DATE '2026-06-30'
+    AND (status = 'Backlog' OR (status = 'Implemented' AND mtti_days > 0 AND mtti_days < 1000))),
+steps AS (
+  SELECT f.family, f.days, 1 - count(DISTINCT f.order_id) / count(DISTINCT r.order_id) AS step
+  FROM bookings f JOIN bookings r ON r.family = f.family AND r.days >= f.days WHERE NOT f.open GROUP BY ALL),
+ages AS (SELECT DISTINCT family, age FROM bookings WHERE open),
+curve AS (
+  SELECT a.family, a.age,
+    coalesce(product(s.step) FILTER (WHERE s.days <= a.age), 1) AS now,
+    coalesce(product(s.step) FILTER (WHERE s.days <= a.age + 30), 1) AS in30,
+    coalesce(product(s.step) FILTER (WHERE s.days <= a.age + 90), 1) AS in90
+  FROM ages a LEFT JOIN steps s USING (family) GROUP BY ALL)
+SELECT order_id, family AS product_family, age AS age_days, 1 - in30 / now AS chance_30, 1 - in90 / now AS chance_90
+FROM bookings JOIN curve USING (family, age) WHERE open
+"""
+
+FEED_CLIENT_MATCH = r"""
+WITH lines AS (
+  SELECT regexp_replace(lower(trim(pmc_name, ' ')), ' +', ' ', 'g') AS name, count(DISTINCT line_id) AS lines
+  FROM booking_feed WHERE pmc_id IS NULL AND trim(pmc_name, ' ') <> '' GROUP BY 1),
+clients AS (
+  SELECT id, regexp_replace(lower(trim(name, ' ')), ' +', ' ', 'g') AS known
+  FROM crm_accounts WHERE is_deleted = false AND trim(name, ' ') <> ''),
+-- The distance function counts bytes, so each character is first mapped to one byte.
+codes AS (SELECT string_agg(DISTINCT letter, '') AS others FROM (SELECT unnest(string_split(name, '')) AS letter FROM lines UNION SELECT unnest(string_split(known, '')) FROM clients) WHERE letter > '~'),
+pairs AS (
+  SELECT name, lines, id, levenshtein(translate(name, others, left('ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}|~^_', length(others))),
+    translate(known, others, left('ABCDEFGHIJKLMNOPQRSTUVWXYZ[]{}|~^_', length(others)))) AS distance
+  FROM lines, clients, codes),
+best AS (SELECT name, lines, min(distance) AS nearest FROM pairs GROUP BY ALL)
+SELECT name AS feed_name, b.lines, CASE WHEN nearest <= 1 THEN nearest END AS distance,
+  CASE WHEN nearest <= 1 THEN count(*) ELSE 0 END AS candidates,
+  CASE WHEN nearest <= 1 AND count(*) = 1 THEN any_value(id) END AS pmc_id,
+  CASE WHEN nearest > 1 THEN 'unmatched' WHEN count(*) = 1 THEN 'matched' ELSE 'ambiguous' END AS state
+FROM best b JOIN pairs p USING (name) WHERE p.distance = nearest GROUP BY name, b.lines, nearest
+"""
+
+SERVED_SCORE_ACCURACY = """
+WITH scores AS (
+  SELECT s.*, o.order_id IS NOT NULL AS booked, CASE WHEN o.status = 'Implemented' AND o.mtti_days > 0 AND o.mtti_days < 1000 THEN o.mtti_days END AS days
+  FROM (SELECT DISTINCT * FROM served_scores) s
+  LEFT JOIN (SELECT DISTINCT order_id, status, mtti_days FROM crm_orders WHERE is_deleted = false) o USING (order_id)),
+pairs AS (
+  SELECT l.model_version, avg(CASE WHEN l.score > t.score THEN 1 WHEN l.score = t.score THEN 0.5 ELSE 0 END) AS auc
+  FROM scores l JOIN scores t ON l.model_version IS NOT DISTINCT FROM t.model_version AND l.days > 21 AND t.days <= 21
+  WHERE l.score IS NOT NULL AND t.score IS NOT NULL GROUP BY ALL)
+SELECT s.model_version, count(*) AS served, count(*) FILTER (WHERE booked) AS booked, count(days) AS completed, count(*) FILTER (WHERE days > 21) AS late,
+  avg(predicted_mtti - days) AS mean_error, avg(abs(predicted_mtti - days)) AS mean_abs_error, any_value(p.auc) AS auc
+FROM scores s LEFT JOIN pairs p ON s.model_version IS NOT DISTINCT FROM p.model_version GROUP BY s.model_version
+"""

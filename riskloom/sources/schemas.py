@@ -121,6 +121,18 @@ STATUS_HISTORY = T.StructType(
     ]
 )
 
+SERVED_SCORES = T.StructType(
+    [
+        T.StructField("score_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("served_at", T.TimestampNTZType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("predicted_mtti", T.DoubleType()),
+        T.StructField("order_id", T.StringType()),
+    ]
+)
+
 TABLES = {
     "crm_orders": ORDERS,
     "crm_accounts": ACCOUNTS,
@@ -129,4 +141,5 @@ TABLES = {
     "score_requests": REQUESTS,
     "advisor_answers": ANSWERS,
     "order_status_history": STATUS_HISTORY,
+    "served_scores": SERVED_SCORES,
 }

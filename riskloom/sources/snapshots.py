@@ -1,19 +1,42 @@
-"""Snapshot loaders: raw extracts -> clean tables the other jobs read.
+"""Clean, versioned tables: checked copies of the raw extracts that jobs can read instead.
 
-Each loader checks the extract's columns and types against the declared
-schema *before* anything is written, removes exact re-delivered rows, and
-replaces the previous snapshot whole. Writes are deterministic functions of
-the input, so a rerun after a stop produces the same table.
+A load checks the extract's columns and types before anything is written,
+removes re-delivered rows and writes a new version of the table. Readers see it
+once its row in ``<folder>/<table>/current`` is written, so they never meet a
+missing or partial table, and a load that is stopped changes nothing for them.
+That row also reports how many rows were read and written.
+
+A folder of clean tables takes the place of a folder of extracts: every job
+accepts it as its data folder. The key of a clean table is marked as unique,
+which saves the jobs the removal of repeated rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.sources import schemas
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import published, table_path
+
+#: Column that identifies a row of each table, and the one by whose month it is stored. Tables without a key have distinct rows.
+LAYOUT = {
+    "crm_orders": ("order_id", "created_date"),
+    "crm_accounts": ("id", None),
+    "booking_feed": ("line_id", "order_created"),
+    "duration_benchmark": (None, None),
+    "score_requests": ("request_id", None),
+    "advisor_answers": ("answer_id", None),
+    "order_status_history": ("change_id", "changed_at"),
+    "served_scores": ("score_id", None),
+}
+#: Tables whose extract never repeats a row; a key that occurs twice is an error there.
+_NEVER_REPEATED = ("crm_accounts",)
+_MONTH = "stored_month"
 
 
 class SchemaMismatch(ValueError):
@@ -40,48 +63,48 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-def _spread_distinct(df: DataFrame, month: str) -> DataFrame:
-    """Exact-copy removal, laid out for a month-partitioned write.
+def load(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
+    """Publish a new version of one table from its extract and return it.
 
-    Spark rebalances the rows by month: a busy month is spread over as many
-    tasks and files as its size asks for, and small months share a task.
+    Rows are spread by month before the write: a busy month gets as many tasks and files as its size asks for.
     """
-    return df.distinct().hint("rebalance", F.col(month))
-
-
-def _counts(spark: SparkSession, table: str, read: int, written: int) -> DataFrame:
-    return spark.createDataFrame([(table, read, written)], "table string, rows_read bigint, rows_written bigint")
-
-
-def orders_snapshot_load(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct order rows, written partitioned by creation month."""
-    raw = read_checked(spark, table_path(data_dir, "crm_orders"), "crm_orders")
-    clean = _spread_distinct(raw.withColumn("created_month", F.date_format("created_date", "yyyy-MM")),
-                             "created_month")
-    clean.write.mode("overwrite").partitionBy("created_month").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    report = _counts(spark, "crm_orders", raw.count(), written.count())
-    return written.drop("created_month").select(*[f.name for f in schemas.ORDERS.fields]), report
-
-
-def accounts_snapshot_load(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Accounts unchanged; fails when an id occurs twice."""
-    raw = read_checked(spark, table_path(data_dir, "crm_accounts"), "crm_accounts")
-    dupes = raw.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
-        raise SchemaMismatch("crm_accounts: an id occurs more than once")
-    raw.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    report = _counts(spark, "crm_accounts", raw.count(), written.count())
-    return written, report
-
-
-def feed_snapshot_load(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct feed lines, written partitioned by booking month (null month kept)."""
-    raw = read_checked(spark, table_path(data_dir, "booking_feed"), "booking_feed")
-    clean = _spread_distinct(raw.withColumn("booking_month", F.date_format("order_created", "yyyy-MM")),
-                             "booking_month")
-    clean.write.mode("overwrite").partitionBy("booking_month").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    report = _counts(spark, "booking_feed", raw.count(), written.count())
-    return written.drop("booking_month").select(*[f.name for f in schemas.FEED.fields]), report
+    raw = read_checked(spark, table_path(data_dir, name), name)
+    key, date = LAYOUT[name]
+    if name in _NEVER_REPEATED:
+        if not raw.groupBy(key).count().where("count > 1").isEmpty():
+            raise SchemaMismatch(f"{name}: a value of {key} occurs more than once")
+        clean = raw
+    else:
+        clean = raw.distinct()
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    path = f"{folder}/{name}/versions/{version}"
+    if date:
+        clean.withColumn(_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", F.col(_MONTH)).write.partitionBy(_MONTH).parquet(path)
+    else:
+        clean.write.parquet(path)
+    written = spark.read.parquet(path).count()
+    if key and name not in _NEVER_REPEATED and spark.read.parquet(path).select(key).distinct().count() != written:
+        raise SchemaMismatch(f"{name}: rows with the same {key} differ")
+    row = (version, path, raw.count(), written, key, dt.datetime.now(dt.timezone.utc))
+    report = "version string, path string, rows_read long, rows_written long, unique_key string, published_at timestamp"
+    spark.createDataFrame([row], report).coalesce(1).write.mode("append").parquet(f"{folder}/{name}/current")
+    return published(spark, folder, name)
+
+
+def load_all(spark: SparkSession, data_dir: str, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Publish new versions of the tables (all by default); returns the report of each load."""
+    names = names or list(LAYOUT)
+    for name in names:
+        load(spark, data_dir, name, folder)
+    return versions(spark, folder, names).where("is_current").drop("is_current")
+
+
+def versions(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Every published version of the tables, with the rows that its load read and wrote."""
+    rows = [spark.read.parquet(f"{folder}/{name}/current").withColumn("table", F.lit(name)) for name in names]
+    every = rows[0]
+    for more in rows[1:]:
+        every = every.union(more)
+    newest = every.groupBy("table").agg(F.max("version").alias("newest"))
+    current = (F.col("version") == F.col("newest")).alias("is_current")
+    return every.join(F.broadcast(newest), "table").select("table", "version", "rows_read", "rows_written", "published_at", current)

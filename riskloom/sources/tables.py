@@ -9,6 +9,9 @@ columns and fall back to a sort-based aggregate. Filters are applied *before*
 the de-duplication, because Catalyst does not push a predicate on a non-key
 column below that aggregate; since copies are equal the order of the two
 steps does not change the result.
+
+Clean tables (see ``snapshots``) have no repeated rows. Their key column is
+marked as unique, and the de-duplication is left out.
 """
 
 from __future__ import annotations
@@ -19,19 +22,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import schemas
+from riskloom.sources.files import exists
+
+UNIQUE = "unique"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest version of a clean table, its key marked as unique."""
+    newest = spark.read.parquet(f"{folder}/{name}/current").orderBy(F.desc("version")).select("path", "unique_key").first()
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(newest["path"]).select(*schemas.TABLES[name].names)
+    return rows.withMetadata(newest["unique_key"], {UNIQUE: True}) if newest["unique_key"] else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one table with its declared schema: its clean version where the folder has one, else the extract."""
+    folder = data_dir.rstrip("/")
+    if exists(spark, f"{folder}/{name}/current"):
+        return published(spark, folder, name)
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+
+
+def once(rows: DataFrame, key: str) -> DataFrame:
+    """The rows without exact copies; nothing to do where ``key`` is known to be unique."""
+    return rows if rows.schema[key].metadata.get(UNIQUE) else rows.distinct()
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder."""
+    """Lazy access to the tables of one folder, raw or clean."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -46,6 +67,7 @@ class Tables:
             "requests": "score_requests",
             "answers": "advisor_answers",
             "history": "order_status_history",
+            "served": "served_scores",
         }
         if name not in aliases:
             raise AttributeError(name)
@@ -68,7 +90,7 @@ def live_orders(orders: DataFrame, *conds: Column, columns: list[str] | None = N
     if columns is not None:
         keep = ["order_id"] + [c for c in columns if c != "order_id"]
         df = df.select(*keep)
-    return df.distinct()
+    return once(df, "order_id")
 
 
 def clean_feed(feed: DataFrame, *conds: Column, columns: list[str] | None = None) -> DataFrame:
@@ -78,7 +100,7 @@ def clean_feed(feed: DataFrame, *conds: Column, columns: list[str] | None = None
     if columns is not None:
         keep = ["line_id"] + [c for c in columns if c != "line_id"]
         df = df.select(*keep)
-    return df.distinct()
+    return once(df, "line_id")
 
 
 def live_accounts(accounts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["crm_orders", "crm_accounts", "booking_feed", "duration_benchmark", "score_requests", "advisor_answers"]
+TABLES = ["crm_orders", "crm_accounts", "booking_feed", "duration_benchmark", "score_requests", "advisor_answers", "order_status_history", "served_scores"]
 
 
 def data_root() -> str:

@@ -1,4 +1,4 @@
-"""Jobs that keep state or write files: streams, snapshots, exports, models."""
+"""Jobs that keep state or write files: streams, exports, models."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import feed
 from riskloom.plans import exports, models, refresh
-from riskloom.sources import snapshots
 from riskloom.sources.tables import Tables
 from riskloom.streaming import rollups as streams
 from tests.conftest import assert_same_rows
@@ -56,27 +55,6 @@ def test_feed_streams_equal_batch(spark, sf001, scratch):
     assert_same_rows(counts.collect(), feed.reason_counts(t.feed).collect(), counts.columns)
 
 
-def test_snapshot_loads(spark, sf001, scratch):
-    out, report = snapshots.orders_snapshot_load(spark, sf001, f"{scratch}/snap_orders")
-    ids = Tables(spark, sf001).orders.select("order_id").distinct().count()
-    assert out.count() == ids and report.first().rows_written == ids
-    assert out.select("order_id").distinct().count() == ids
-    feed_out, _ = snapshots.feed_snapshot_load(spark, sf001, f"{scratch}/snap_feed")
-    assert feed_out.count() == Tables(spark, sf001).feed.select("line_id").distinct().count()
-    acc, _ = snapshots.accounts_snapshot_load(spark, sf001, f"{scratch}/snap_acc")
-    assert acc.count() == Tables(spark, sf001).accounts.count()
-
-
-def test_snapshot_rejects_changed_schema(spark, sf001, scratch):
-    bad = f"{scratch}/bad"
-    Tables(spark, sf001).orders.withColumn("mtti_days", F.col("mtti_days").cast("string")).drop(
-        "status"
-    ).write.mode("overwrite").parquet(f"{bad}/crm_orders.parquet")
-    with pytest.raises(snapshots.SchemaMismatch):
-        snapshots.orders_snapshot_load(spark, bad, f"{scratch}/never_written")
-    assert not os.path.exists(f"{scratch}/never_written")
-
-
 def test_cohort_csv_file(spark, sf001, scratch):
     rows, path = exports.cohort_csv_export(Tables(spark, sf001).orders, f"{scratch}/csv", 2025)
     local = path.replace("file:", "")

@@ -31,6 +31,11 @@ CASES = [
     ("backlog_reason_labels", jobs.backlog_reason_labels, reference_sql.BACKLOG_REASON_LABELS),
     ("duration_benchmark_scan", jobs.duration_benchmark_scan, reference_sql.DURATION_BENCHMARK_SCAN),
     ("encoder_table", jobs.encoder_table, reference_sql.ENCODER_TABLE),
+    ("status_flow", jobs.status_flow, reference_sql.STATUS_FLOW),
+    ("advice_follow_up", jobs.advice_follow_up, reference_sql.ADVICE_FOLLOW_UP),
+    ("go_live_chances", jobs.go_live_chances, reference_sql.GO_LIVE_CHANCES),
+    ("feed_client_match", jobs.feed_client_match, reference_sql.FEED_CLIENT_MATCH),
+    ("served_score_accuracy", jobs.served_score_accuracy, reference_sql.SERVED_SCORE_ACCURACY),
 ]
 
 
