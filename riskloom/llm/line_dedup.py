@@ -6,13 +6,16 @@ a character, so variants are emitted coarse to fine: first each line leaves
 out one quarter at a time, and only lines that then share the other three
 quarters with a different line leave out the single characters of that quarter.
 A fine variant is made of its position too, so all lines that share one differ
-in that character alone; the earliest is kept and no pairs are written.
+in that character alone, and no pairs are written. A line goes only because of
+an earlier one that stays: in a chain of single edits every other line stays.
 Short lines would be within one edit by chance, so only their exact repeats are removed.
 Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +60,7 @@ def _parts(lines: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _near(lines: DataFrame) -> DataFrame:
-    """(key, kept) for every line text with an earlier one within one edit."""
+    """(key, kept) for every line text with an earlier one within one edit that stays."""
     lines, choices = _parts(lines)
     parts = lines.select("doc_id", "line_no", "key", "line", F.explode(choices).alias("part")).select("*", "part.*").where("width > 0")
     rests = parts.select("key", "rest")
@@ -76,9 +79,28 @@ def _near(lines: DataFrame) -> DataFrame:
     # Lines that share a variant differ in one character, so a group is no larger than the alphabet.
     group = Window.partitionBy("variant")
     variants = texts.select("key", "at", "part", F.explode(single).alias("variant"))
-    first = variants.withColumn("first", F.min(F.struct("at", "part")).over(group))
-    near = first.where((F.col("first.at") < F.col("at")) & (F.levenshtein("part", "first.part") == 1))
-    return near.groupBy("key").agg(F.min("first.at").alias("kept"))
+    first = variants.withColumn("first", F.min(F.struct("at", "part", "key")).over(group))
+    later = first.where((F.col("first.at") < F.col("at")) & (F.levenshtein("part", "first.part") == 1)).select("variant", "key", "at", "first")
+    later = checkpointed(later)
+    return _without_chains(later.select("variant", "key", "at").union(later.select("variant", "first.key", "first.at")).distinct())
+
+
+def _without_chains(members: DataFrame) -> DataFrame:
+    """(key, kept) of the texts to remove, from groups (variant) of texts of which only the earliest may stay.
+
+    A text stays if it is the earliest of all its groups. The others of these groups go, which may make the next ones
+    the earliest of theirs, and so on; a chain of edits takes a round for every other text, and usually there is none.
+    """
+    members, removed = checkpointed(members), []
+    while True:
+        led = members.withColumn("first", F.min(F.struct("at", "key")).over(Window.partitionBy("variant")))
+        is_first = F.col("first.key") == F.col("key")
+        staying = led.groupBy("key").agg(F.every(is_first).alias("stays")).where("stays").select(F.col("key").alias("stays"))
+        gone = led.where(~is_first).join(staying, F.col("first.key") == F.col("stays")).groupBy("key").agg(F.min("first.at").alias("kept"))
+        removed.append(checkpointed(gone))
+        if removed[-1].isEmpty():
+            return reduce(DataFrame.union, removed)
+        members = checkpointed(members.join(removed[-1], "key", "left_anti"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -112,10 +114,15 @@ def test_line_dedup_matches_brute_force(spark):
     texts = ["\n".join(lines[i : i + 4]) for i in range(0, len(lines), 4)] + ODD
     docs = documents(spark, texts)
     places = [(d, n, line.strip(" ").lower()) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if len(line.strip(" ")) >= 30]
-    want = {(d, n) for i, (d, n, x) in enumerate(places) if any(abs(len(x) - len(y)) <= 1 and (x == y or len(x) < 500 and edits(x, y) <= 1) for _, _, y in places[:i])}
+    staying, want = [], set()
+    for d, n, x in places:
+        if any(abs(len(x) - len(y)) <= 1 and (x == y or len(x) < 500 and edits(x, y) <= 1) for y in staying):
+            want.add((d, n))
+        else:
+            staying.append(x)
     got = line_dedup.repeated_lines(docs).collect()
     assert {(r.doc_id, r.line_no) for r in got} == want and len(want) > 10
-    assert all((r.kept_doc_id, r.kept_line_no) < (r.doc_id, r.line_no) for r in got)
+    assert all((r.kept_doc_id, r.kept_line_no) < (r.doc_id, r.line_no) and (r.kept_doc_id, r.kept_line_no) not in want for r in got)
     kept = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     for d, t in enumerate(texts):
         left = None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in want)
@@ -132,6 +139,50 @@ def test_short_lines_are_removed_only_as_exact_repeats(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}[1] == "\t\n\r\nOnes"
 
 
+def test_a_line_goes_only_because_of_a_line_that_stays(spark):
+    steps = ["abcdefghij " * 4]
+    for at in range(6):
+        steps.append(steps[-1][: 5 * at] + "#" + steps[-1][5 * at + 1 :])  # each is one edit from the one before
+    got = {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(documents(spark, [*steps, steps[1], steps[2]])).collect()}
+    assert got == {(1, 0), (3, 2), (5, 4), (7, 0), (8, 2)}
+
+
+def test_decontamination_finds_edited_passages_like_a_full_scan(spark):
+    """Every item is planted with one word changed, added or left out; half of all items share a phrase."""
+    rng = random.Random(15)
+    phrase = words(rng, 7)
+    items = [words(rng, rng.randint(8, 60)) + (f" {phrase} " if i % 2 else " ") + words(rng, 5) for i in range(60)]
+    texts = []
+    for item in items:
+        edited = item.split()
+        at = rng.randrange(len(edited))
+        edited[at : at + rng.randint(0, 1)] = [words(rng, 1)] * rng.randint(0, 1)
+        texts.append(f"{words(rng, 30)} {' '.join(edited)} {words(rng, 30)}")
+
+    def shingles(found):
+        return Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
+
+    wanted = [shingles(item.split()) for item in items]
+    held = Counter(h for found in wanted for h in found)
+    want = {}
+    for doc, text in enumerate(texts):
+        for item, ours in enumerate(wanted):
+            size = len(items[item].split())
+            for at in range(len(text.split()) - size + 1):
+                theirs = shingles(text.split()[at : at + size])
+                if not ours.keys() & theirs.keys():
+                    continue
+                weight = lambda h: math.log(1 + len(items) / (held[h] if h in ours else 1))
+                both, either = (sum(weight(h) * pick(ours[h], theirs[h]) for h in ours | theirs) for pick in (min, max))
+                if both / either >= 0.8:
+                    want[doc, item] = max(want.get((doc, item), 0), both / either)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    once, passes = ({(r.doc_id, r.item_id): r.similarity for r in decontamination.leaks(documents(spark, texts), benchmark, items_a_pass=n).collect()} for n in (100, 9))
+    assert once == passes and len(want) > 30
+    assert set(once) <= set(want) and len(once) >= 0.98 * len(want)
+    assert all(once[k] == pytest.approx(want[k]) for k in once)
+
+
 def test_decontamination_finds_items_and_leaves_clean_texts(spark):
     rng = random.Random(5)
     items = [words(rng, n) for n in (12, 20, 33, 47, 90)] + [None, "", "one"]
