@@ -2,7 +2,7 @@
 
 Each item is fingerprinted by SimHash over its word pairs, and so is every
 window of its size that slides over a document. (Single words would not do: a few frequent ones would decide most bits.)
-Sizes are rounded down by a tenth at most, so that items share windows. Four 16-bit blocks index the
+Sizes are rounded down by an eighth at most, so that items share windows. Four 16-bit blocks index the
 item fingerprints together with all block values within two bits, so every
 window within eleven bits of an item is found (a twelfth bit would be needed
 to spoil all four blocks). For these, the window of the item's own length is
@@ -36,10 +36,10 @@ _BALL = np.array([v for v in range(1 << 16) if v.bit_count() <= BLOCK_BITS], np.
 
 
 def _window_size(pairs: int) -> int:
-    """The largest of 1, 2, ... 10, 11, 12, ... 20, 22, 24, ... (each a tenth more) that is no more than ``pairs``."""
+    """The largest of 1, 2, 3, ... 14, 16, 18, 20, 22, 25, ... (each up to a seventh more) that is no more than ``pairs``."""
     size = 1
-    while size + max(1, size // 10) <= pairs:
-        size += max(1, size // 10)
+    while size + max(1, size // 7) <= pairs:
+        size += max(1, size // 7)
     return size
 
 
@@ -148,7 +148,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, it
 def _search(docs: DataFrame, index: Broadcast, min_similarity: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 18):  # so that the bits of all windows fit into the processor's cache
             hashes, first, _ = word_hashes(batch.column("text").to_pylist())
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for item, at in set(items.near_windows(hashes)):
