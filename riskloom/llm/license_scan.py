@@ -7,6 +7,9 @@ sure the model must be: so that it would report at most one ordinary paragraph
 in a thousand. It judges every line and every run of neighbouring lines, since notices are often wrapped.
 Each report is then compared with its family's notices, which confirms or rejects it.
 SPDX tags name their licence themselves and need no model.
+
+A notice of a licence that belongs to no family here is reported as ``Unknown``: it shares the usual phrases with
+notices, but no family's name. Paragraphs that several licences have in common go to the family whose text is closest.
 """
 
 from __future__ import annotations
@@ -26,19 +29,36 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import shingle_hashes, slices, word_hashes
 
-#: Usual short notices by licence family.
-NOTICES = {
-    "Apache": ["Licensed under the Apache License, Version 2.0.", "This project is released under the Apache 2.0 license."],
-    "BSD": ["Released under the BSD License.", "Use of this source code is governed by a BSD-style license."],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL, version 2 or later."],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License.", "Licensed under the LGPL, version 2.1."],
-    "MIT": ["Released under the MIT License.", "This software is licensed under the MIT license."],
-    "MPL": ["This file is subject to the terms of the Mozilla Public License, version 2.0.", "Licensed under the MPL 2.0."],
+#: Family of licences that belong to no other one.
+UNKNOWN = "Unknown"
+#: What licences are called, by family.
+NAMES = {
+    "AGPL": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "AGPL"],
+    "Apache": ["Apache License, Version 2.0", "Apache 2.0", "Apache"],
+    "BSD": ["BSD", "BSD-style", "BSD 3-Clause"],
+    "CC-BY": ["Creative Commons Attribution 4.0 International", "CC BY 4.0"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International", "CC BY-NC 4.0"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International", "CC BY-SA 4.0"],
+    "CC0": ["Creative Commons Zero", "CC0 1.0"],
+    "EPL": ["Eclipse Public License 2.0", "EPL 2.0", "EPL"],
+    "GPL": ["GNU General Public License", "GNU General Public License, version 3", "GPL, version 2 or later", "GPL"],
+    "ISC": ["ISC"],
+    "LGPL": ["GNU Lesser General Public License", "LGPL, version 2.1", "LGPL"],
+    "MIT": ["MIT"],
+    "MPL": ["Mozilla Public License, version 2.0", "MPL 2.0", "MPL"],
+    "Proprietary": [],
+    UNKNOWN: [""],
+}
+#: How short notices name a licence.
+PHRASES = ["Licensed under the {}.", "Licensed under {}.", "Released under the {} license.", "This software is licensed under the {} license.", "It is available under the terms of the {} license."]
+#: Other usual short notices.
+OTHER_NOTICES = {
+    "BSD": ["Use of this source code is governed by a BSD-style license."],
+    "CC0": ["To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this work."],
+    "MPL": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
     "Proprietary": ["All rights reserved.", "Copyright by the authors. All rights reserved."],
 }
+NOTICES = {family: [p.format(n) for n in names for p in PHRASES] + OTHER_NOTICES.get(family, []) for family, names in NAMES.items()}
 BUCKETS = 1 << 14
 #: Share of a notice's word pairs that confirms a report; paragraphs of such likeness don't serve as ordinary ones.
 MIN_SIMILARITY = 0.6
@@ -46,6 +66,15 @@ MIN_SIMILARITY = 0.6
 LEAST_WORDS = 8
 #: Numbers of neighbouring lines that are judged together. Of any notice up to 72 lines, one of them covers two thirds.
 RUNS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
+#: A short notice of a family has one of these words; all else in it is said of other licences too.
+MARKS = {
+    "AGPL": "agpl affero", "Apache": "apache", "BSD": "bsd", "CC-BY": "cc attribution", "CC-BY-NC": "nc noncommercial", "CC-BY-SA": "sa sharealike",
+    "CC0": "cc0 zero waived", "EPL": "epl eclipse", "GPL": "gpl gnu", "ISC": "isc", "LGPL": "lgpl lesser", "MIT": "mit", "MPL": "mpl mozilla",
+    "Proprietary": "reserved", UNKNOWN: "license licence licensed licenced",
+}
+_MARKS = [word_hashes([MARKS[family]])[0] for family in NOTICES]
+#: A short notice of an unknown licence has one of these pairs of words as well.
+_GRANTS = shingle_hashes(word_hashes(["licensed under released under available under distributed under provided under published under"])[0], 2)[::2]
 _SPDX = re.compile(r"SPDX-License-Identifier:([^\n]*)", re.IGNORECASE)
 
 
@@ -113,12 +142,16 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "text"))
 
 
-def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
-    """Fit on the notices and about ``max_paragraphs`` paragraphs of the corpus, from documents drawn by a hash of doc_id."""
+def train(docs: DataFrame, max_paragraphs: int = 4_000, max_characters: int = 10_000) -> LicenceModel:
+    """Fit on the notices and about ``max_paragraphs`` paragraphs of the corpus, from documents drawn by a hash of doc_id.
+
+    Paragraphs of more than ``max_characters`` don't serve for training; all are scanned.
+    """
     share = min(1.0, max_paragraphs / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # One paragraph a document, by hash, so that documents with many do not fill the sample.
-    one = _paragraphs(drawn).where("trim(text) <> ''").groupBy("doc_id").agg(F.min_by(F.substring("text", 1, 10_000), F.xxhash64("doc_id", "paragraph")).alias("text"))
+    one = _paragraphs(drawn).where("trim(text) <> ''").where(F.length("text") <= max_characters)
+    one = one.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("doc_id", "paragraph")).alias("text"))
     notices = family_notices()
     known = NoticePairs(notices)
     ordinary = [r.text for r in one.select("text").orderBy("text").collect() if known.ordinary(r.text)]
@@ -167,6 +200,9 @@ def find_notices(texts: list[str | None], model: LicenceModel, min_similarity: f
         a, b = int(start[at]), int(end[at])
         shared = model.notices.shared(inside(a, b))
         likeness = shared / model.notices.sizes
+        marked = np.array([np.isin(marks, words[first[a] : first[b + 1]]).any() for marks in _MARKS])
+        marked[model.families.index(UNKNOWN)] &= np.isin(_GRANTS, inside(a, b)).any()
+        likeness[~marked[model.notices.family] & (model.notices.sizes < LEAST_WORDS)] = 0
         # Families have paragraphs in common, so the closer text counts as well as the model.
         best = int((likeness * chances[at, 1:][model.notices.family]).argmax())
         if likeness[best] >= min_similarity:
@@ -191,16 +227,18 @@ def find_notices(texts: list[str | None], model: LicenceModel, min_similarity: f
 
 
 def spdx_families(expression: str) -> list[str]:
-    """Families of the licences in an SPDX expression, in order; others are left out."""
+    """Families of the licences in an SPDX expression, in order."""
     names = re.findall(r"[A-Za-z][\w.+-]*", re.sub(r"\bWITH\s+\S+", "", expression, flags=re.IGNORECASE))
-    found = [max((f for f in NOTICES if re.match(rf"{f}(-|$)", name, re.IGNORECASE)), key=len, default=None) for name in names]
-    return [f for f in dict.fromkeys(found) if f]
+    named = [n for n in names if n.upper() not in ("AND", "OR", "NONE", "NOASSERTION")]
+    found = [max((f for f in NOTICES if re.match(rf"{f}(-|$)", name, re.IGNORECASE)), key=len, default=UNKNOWN) for name in named]
+    return list(dict.fromkeys(found))
 
 
 def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """doc_id, paragraph (number of the first line), lines, family, probability and similarity of every confirmed licence notice.
 
-    Null, empty and blank paragraphs are never reported; repeated rows are reported as often as they come.
+    Null, empty and blank paragraphs are never reported; repeated rows are reported as often as they come. Where two notices
+    fit equally well, the one on fewer lines, then the earlier one counts. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -22,10 +22,21 @@ from riskloom.llm import (
     passage_dedup,
     simhash_dedup,
     toxicity,
+    url_filter,
 )
 from riskloom.sources.tables import table_path
 
 
+#: Which URLs to allow and to block where the caller names no other rules.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -100,3 +111,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, by the labelled pages that come with the library."""
     model = html_extraction.train(html_extraction.labelled_pages(spark))
     return html_extraction.extract(_read(spark, data_dir, "pages"), model).select("page_id", "url", "text", "n_chars")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, rules: list[url_filter.Rule] = URL_RULES) -> DataFrame:
+    """Verdict on every page: by the rules, else by the links of its host to other hosts and to its domain."""
+    pages = _read(spark, data_dir, "pages")
+    return url_filter.judge(pages, url_filter.page_links(pages).union(url_filter.domain_links(pages)), rules)

@@ -34,6 +34,18 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.select(url_parts(F.col("url"))[0].alias("source"), url_parts(F.concat(F.lit("http:"), "link"))[0].alias("target"))
 
 
+def domain_links(pages: DataFrame) -> DataFrame:
+    """(source, target) between every host and the domain above it, in both directions, down to domains of two labels.
+
+    Who runs a domain answers for its hosts. These links also join hosts whose pages link to nobody.
+    """
+    hosts = pages.select(F.split(url_parts(F.col("url"))[0], r"\.").alias("labels")).distinct().where(F.size("labels") > 2)
+    domain = lambda dropped: F.array_join(F.slice("labels", dropped + 1, F.size("labels")), ".")
+    pairs = F.transform(F.sequence(F.lit(0), F.size("labels") - 3), lambda i: F.struct(domain(i).alias("low"), domain(i + 1).alias("high")))
+    links = hosts.select(F.explode(pairs).alias("l")).select("l.*").distinct()
+    return links.select(F.col("low").alias("source"), F.col("high").alias("target")).union(links.select("high", "low"))
+
+
 def _rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """Struct of the longest fitting rule and its verdict; of equally long ones, a block."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")

@@ -281,18 +281,31 @@ def test_passages_go_on_inside_sentences_and_short_whole_lines_count(spark):
     assert got == {(1, shared, 38, 0), (3, line, 4, 2)}
 
 
-def test_nearest_codes_match_brute_force(spark):
+@pytest.mark.parametrize("words, width", [(1, None), (1, 22), (3, 11)])
+def test_nearest_codes_match_brute_force(spark, monkeypatch, words, width):
     rng = random.Random(10)
-    codes = [rng.getrandbits(63) for _ in range(150)] + [5] * 40
-    codes += [c ^ 1 << rng.randrange(60) for c in codes[:50]]
-    table = spark.createDataFrame([*enumerate(codes), (None, 1), (999, None), (3, codes[3])], "vec_id long, code long")
+    codes = [rng.getrandbits(64 * words) for _ in range(60)] + [5] * 40
+    codes += [c ^ 1 << rng.randrange(64 * words) ^ 1 << rng.randrange(64 * words) for c in codes[:80] for _ in range(5)]
+    if width:
+        cut = binary_search.segments
+        monkeypatch.setattr(binary_search, "segments", lambda words, codes: cut(words, 1 << width))
+    signed = lambda c: [((c >> 64 * w) & ((1 << 64) - 1)) - (((c >> 64 * w + 63) & 1) << 64) for w in range(words)]
+    table = spark.createDataFrame([*((i, signed(c)) for i, c in enumerate(codes)), (None, signed(1)), (999, None), (3, signed(codes[3]))], "vec_id long, code array<long>")
     got = sorted(tuple(r) for r in binary_search.nearest(table, table.where("vec_id % 9 = 0"), 4).collect())
     want = []
     for q in range(0, len(codes), 9):
         order = sorted(((codes[q] ^ c).bit_count(), i) for i, c in enumerate(codes) if i != q)[:4]
         want += [(q, i, d, n + 1) for n, (d, i) in enumerate(order)]
     assert got == sorted(want)
-    assert binary_search.nearest(table.limit(3), table.limit(1), 10).count() <= 2
+    if not width:
+        assert binary_search.nearest(table.limit(3), table.limit(1), 10).count() <= 2
+        assert binary_search.nearest(table.limit(0), table, 10).isEmpty() and binary_search.nearest(table, table.limit(0), 10).isEmpty()
+
+
+def test_sign_codes_use_every_value(spark):
+    rows = [(1, [1.0] * 64 + [-1.0, 2.0]), (2, None), (3, [0.5, float("nan"), None, -0.0]), (4, [])]
+    got = {r.vec_id: r.code for r in binary_search.sign_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert (got[1], got[2], got[4]) == ([-1, 2], [0, 0], [0, 0]) and got[3][0] & 1 and not got[3][0] & 12
 
 
 def test_url_rules_and_link_verdicts(spark):
@@ -308,6 +321,30 @@ def test_url_rules_and_link_verdicts(spark):
     assert {tuple(r) for r in url_filter.page_links(html).collect()} == {("a.org", "b.com"), ("a.org", "c.net")}
 
 
+def test_ranks_equal_a_plain_power_iteration(spark):
+    rng = random.Random(16)
+    links = {(a, b) for a in range(12) for b in rng.sample(range(12), 3) if a != b}
+    out = Counter(a for a, _ in links)
+    seeds = {0: 0.7, 5: 0.3}
+    ranks = dict(seeds)
+    for _ in range(60):
+        passed = {n: 0.0 for n in range(12)}
+        for a, b in links:
+            passed[b] += 0.75 * ranks.get(a, 0) / out[a]
+        ranks = {n: passed[n] + 0.25 * seeds.get(n, 0) for n in range(12)}
+    table = spark.createDataFrame([(str(a), str(b), 1 / out[a]) for a, b in links], "source string, target string, share double")
+    start = spark.createDataFrame([(str(n), s) for n, s in seeds.items()], "node string, seed double")
+    got = {int(r.node): r.rank for r in url_filter.spread_ranks(table, start, 0.75, 1e-4).collect()}
+    assert sum(abs(got.get(n, 0) - r) for n, r in ranks.items()) < 1e-4
+
+
+def test_hosts_are_linked_with_their_domains(spark):
+    pages = spark.createDataFrame([(u,) for u in ("http://a.b.Example.org/x", "http://example.org", "x", None, "http://c.example.org")], "url string")
+    got = {tuple(r) for r in url_filter.domain_links(pages).collect()}
+    up = {("a.b.example.org", "b.example.org"), ("b.example.org", "example.org"), ("c.example.org", "example.org")}
+    assert got == up | {(b, a) for a, b in up}
+
+
 def test_licence_notices_are_found_in_unseen_wording(spark):
     rng = random.Random(11)
     texts = [words(rng, 30) + "\n" + words(rng, 12) for _ in range(80)]
@@ -334,7 +371,26 @@ def test_licence_texts_headers_and_wrapped_notices_are_found(spark):
     texts = [words(rng, 30) + "\n" + words(rng, 12) for _ in range(80)] + [f"{words(rng, 9)}\n{n}\n{words(rng, 9)}" for n in notices]
     docs = documents(spark, [*texts, "SPDX-License-Identifier: ISC"])
     got = sorted((r.doc_id, r.paragraph, r.lines, r.family) for r in license_scan.scan(docs, license_scan.train(docs)).collect())
-    assert got == [(80, 1, 5, "MIT"), (81, 1, 4, "GPL"), (82, 1, 2, "BSD"), (83, 1, 2, "Apache"), (84, 1, 1, "LGPL")]
+    assert got == [(80, 1, 5, "MIT"), (81, 1, 4, "GPL"), (82, 1, 2, "BSD"), (83, 1, 2, "Apache"), (84, 1, 1, "ISC"), (84, 1, 1, "LGPL"), (85, 0, 1, "ISC")]
+
+
+def test_recall_of_licence_notices(spark):
+    """Wordings that are not among the notices of the library, for every family and for licences of none."""
+    wordings = ["This project is licensed under the {} license.", "Released under the {}.", "The code in this repository is available under the {} license", "Licensed under {}, see LICENSE."]
+    names = {
+        "Apache": ["Apache License 2.0", "Apache 2.0"], "AGPL": ["GNU Affero General Public License", "AGPL"], "BSD": ["BSD 3-Clause", "BSD"], "CC0": ["CC0 1.0"],
+        "EPL": ["Eclipse Public License", "EPL"], "GPL": ["GNU General Public License v3", "GPL"], "ISC": ["ISC"], "LGPL": ["GNU Lesser General Public License", "LGPL"],
+        "MIT": ["MIT"], "MPL": ["Mozilla Public License 2.0", "MPL"], "Unknown": ["Zebra", "Artistic", "Beerware"],
+    }
+    planted = [(family, w.format(n)) for family, known in names.items() for n in known for w in wordings]
+    rng = random.Random(13)
+    clean = [words(rng, 30) for _ in range(80)] + ["The license of the driver was taken under the bridge.", "He was released under the terms of the court."]
+    texts = clean + [f"{words(rng, 9)}\n{notice}\n{words(rng, 9)}" for _, notice in planted]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.family for r in license_scan.scan(docs, license_scan.train(docs)).collect()}
+    assert [(clean[i], f) for i, f in found.items() if i < len(clean)] == []
+    missed = [(family, notice, found.get(i + len(clean))) for i, (family, notice) in enumerate(planted) if found.get(i + len(clean)) != family]
+    assert len(missed) <= 0.1 * len(planted), missed
 
 
 def test_empty_tables_give_no_rows(spark):
