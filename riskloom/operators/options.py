@@ -1,14 +1,13 @@
 """Option lists for the scoring service and the dashboard.
 
-Each list is a distinct/count aggregate (partial aggregation, one shuffle on
-the value) followed by numbering. Option lists are categorical values of a
-column, so the per-list window sees only the distinct values of that list;
-lists with a limit are cut by a distributed top-k before numbering.
+All lists of a table are counted in one pass over it, as (list, value) pairs
+with a partial count in every task. What is then sorted and cut are distinct values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,45 +18,48 @@ from riskloom.functions.text import blank
 from riskloom.sources.tables import live_accounts, live_orders, once
 
 
-def _ascending(name: str, df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
-    vals = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
-    if limit is not None:
-        vals = vals.orderBy("value").limit(limit)
-    return vals.select(F.lit(name).alias("option_list"), F.lit(0).cast("long").alias("_n"), "value")
+@dataclass(frozen=True)
+class OptionList:
+    """The values of a column, in ascending order or ``by_count`` with the most frequent first, the first ``limit`` of them."""
 
+    column: str
+    by_count: bool = False
+    limit: int | None = None
+    skip_blank: bool = False
 
-def _by_count(name: str, df: DataFrame, column: str, limit: int) -> DataFrame:
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    top = counts.orderBy(F.col("_n").desc(), F.col("value").asc()).limit(limit)
-    return top.select(F.lit(name).alias("option_list"), "_n", "value")
 
+def _counts(rows: DataFrame, lists: dict[str, OptionList]) -> DataFrame:
+    """(option_list, value, n) of every non-null value."""
+    values = [F.when(~blank(F.col(o.column)), F.col(o.column)) if o.skip_blank else F.col(o.column) for o in lists.values()]
+    pairs = F.array(*[F.struct(F.lit(name).alias("option_list"), v.alias("value")) for name, v in zip(lists, values)])
+    return rows.select(F.explode(pairs).alias("o")).select("o.*").where("value IS NOT NULL").groupBy("option_list", "value").agg(F.count("*").alias("n"))
 
-def _number(parts: list[DataFrame], lead_all: tuple[str, ...] = ()) -> DataFrame:
-    rows = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy("option_list").orderBy(F.col("_n").desc(), F.col("value").asc())
-    offset = F.when(F.col("option_list").isin(*lead_all), F.lit(1)).otherwise(F.lit(0)) if lead_all else F.lit(0)
-    numbered = rows.select("option_list", (F.row_number().over(w) + offset).cast("int").alias("position"), "value")
+
+def _numbered(tables: list[tuple[DataFrame, dict[str, OptionList]]], lead_all: Sequence[str] = ()) -> DataFrame:
+    """All lists with positions from 1; those in ``lead_all`` start with 'All'."""
+    lists = {name: option for _, own in tables for name, option in own.items()}
+    counts = reduce(DataFrame.union, [_counts(rows, own) for rows, own in tables])
+    by_count = F.col("option_list").isin([name for name, o in lists.items() if o.by_count])
+    order = Window.partitionBy("option_list").orderBy(F.when(by_count, -F.col("n")), "value")
+    placed = counts.select("option_list", F.row_number().over(order).alias("position"), "value")
+    limited = {name: o.limit for name, o in lists.items() if o.limit}
+    kept = placed.where(F.col("position") <= lookups.lookup(limited, F.col("option_list"), F.lit(2**31 - 1)))
     if lead_all:
-        spark = rows.sparkSession
-        alls = spark.createDataFrame([(n, 1, "All") for n in lead_all], "option_list string, position int, value string")
-        numbered = numbered.unionByName(alls)
-    return numbered.orderBy("option_list", "position")
+        alls = counts.sparkSession.createDataFrame([(name, 1, "All") for name in lead_all], "option_list string, position int, value string")
+        kept = kept.withColumn("position", F.col("position") + F.col("option_list").isin(*lead_all).cast("int")).union(alls)
+    return kept.orderBy("option_list", "position")
 
 
 def dropdown_options(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Option lists loaded by the scoring service."""
+    order_lists = {
+        "sales_type": OptionList("sales_type", skip_blank=True),
+        "implementation_type": OptionList("impl_type"),
+        "product_family": OptionList("product_family", by_count=True, limit=25, skip_blank=True),
+        "sol_pm_primary": OptionList("product_family", by_count=True, limit=60, skip_blank=True),
+    }
     live = live_orders(orders, columns=["sales_type", "impl_type", "product_family"])
-    non_blank_family = live.where(~blank(F.col("product_family")))
-    parts = [
-        _ascending("sales_type", live.where(~blank(F.col("sales_type"))), "sales_type"),
-        _ascending("implementation_type", live, "impl_type"),
-        _ascending("business_type", live_accounts(accounts), "business_type", limit=30),
-        _by_count("product_family", non_blank_family, "product_family", 25),
-        _by_count("sol_pm_primary", non_blank_family, "product_family", 60),
-    ]
-    return _number(parts)
+    return _numbered([(live, order_lists), (live_accounts(accounts), {"business_type": OptionList("business_type", limit=30)})])
 
 
 FEED_LISTS = ("category", "product_name", "backlog_reason", "cancel_reason")
@@ -65,23 +67,21 @@ FEED_LISTS = ("category", "product_name", "backlog_reason", "cancel_reason")
 
 def dashboard_dropdown_options(feed: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Dashboard option lists; each feed list is led by 'All'."""
+    feed_lists = {name: OptionList(name) for name in FEED_LISTS} | {"product_name": OptionList("product_name", by_count=True, limit=80)}
+    order_lists = {
+        "impl_type": OptionList("impl_type"),
+        "product_family": OptionList("product_family", by_count=True, limit=25, skip_blank=True),
+        "sales_type": OptionList("sales_type", skip_blank=True),
+        "impl_status": OptionList("status"),
+    }
+    account_lists = {
+        "business_type": OptionList("business_type", by_count=True, limit=25),
+        "territory": OptionList("territory", by_count=True, limit=30),
+        "csm_model": OptionList("csm_model"),
+    }
     lines = once(feed.select("line_id", *FEED_LISTS), "line_id")
     live = live_orders(orders, columns=["impl_type", "product_family", "sales_type", "status"])
-    acc = live_accounts(accounts).select("id", "business_type", "territory", "csm_model").distinct()
-    parts = [
-        _ascending("category", lines, "category"),
-        _by_count("product_name", lines, "product_name", 80),
-        _ascending("backlog_reason", lines, "backlog_reason"),
-        _ascending("cancel_reason", lines, "cancel_reason"),
-        _ascending("impl_type", live, "impl_type"),
-        _by_count("product_family", live.where(~blank(F.col("product_family"))), "product_family", 25),
-        _ascending("sales_type", live.where(~blank(F.col("sales_type"))), "sales_type"),
-        _ascending("impl_status", live, "status"),
-        _by_count("business_type", acc, "business_type", 25),
-        _by_count("territory", acc, "territory", 30),
-        _ascending("csm_model", acc, "csm_model"),
-    ]
-    return _number(parts, lead_all=FEED_LISTS)
+    return _numbered([(lines, feed_lists), (live, order_lists), (live_accounts(accounts), account_lists)], FEED_LISTS)
 
 
 def solution_groups(options: DataFrame, keywords: Sequence[tuple[str, str]] = lookups.SOLUTION_KEYWORDS) -> DataFrame:

@@ -363,3 +363,118 @@ SELECT s.model_version, count(*) AS served, count(*) FILTER (WHERE booked) AS bo
   avg(predicted_mtti - days) AS mean_error, avg(abs(predicted_mtti - days)) AS mean_abs_error, any_value(p.auc) AS auc
 FROM scores s LEFT JOIN pairs p ON s.model_version IS NOT DISTINCT FROM p.model_version GROUP BY s.model_version
 """
+
+_BACKLOG = f"(SELECT * FROM {LIVE} WHERE status = 'Backlog')"
+
+ALLOCATION_ORDERS = f"""
+SELECT pmc_id, order_id, right(order_id, 8) AS order_ref, left(coalesce(product_name, product_family, 'Unknown'), 40) AS product, mtti_days, position
+FROM (SELECT b.*, CAST(row_number() OVER (PARTITION BY pmc_id ORDER BY order_id) AS INTEGER) AS position
+      FROM {_BACKLOG} b JOIN (SELECT pmc_id FROM ({ALLOCATION_ACCOUNTS}) WHERE rank <= 100) USING (pmc_id))
+WHERE position <= 5
+"""
+
+ALLOCATION_TERRITORIES = f"""
+SELECT territory, CAST(row_number() OVER (ORDER BY territory) AS INTEGER) AS position
+FROM (SELECT DISTINCT territory FROM ({ALLOCATION_ACCOUNTS}) WHERE territory <> '')
+"""
+
+CLIENT_SEARCH = f"""
+SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS position, rank, pmc_id, pmc_name
+FROM ({ALLOCATION_ACCOUNTS}) WHERE contains(lower(pmc_name), 'ridge') ORDER BY rank LIMIT 8
+"""
+
+COHORT_BOOKINGS = f"""
+SELECT order_id, right(order_id, 10) AS order_ref, left(coalesce(a.name, 'Unknown PMC'), 50) AS pmc_name,
+  left(coalesce(product_name, product_family, 'Unknown'), 40) AS product, coalesce(status, 'Unknown') AS status,
+  CAST(row_number() OVER (ORDER BY o.status DESC NULLS LAST, order_id) AS INTEGER) AS position
+FROM {LIVE} o LEFT JOIN crm_accounts a ON a.id = o.pmc_id
+WHERE created_date >= DATE '2025-01-01' AND created_date < DATE '2025-02-01' ORDER BY position LIMIT 20
+"""
+
+BOOKING_FEATURES = f"""
+SELECT f.order_id, o.pmc_id, coalesce(a.name, 'Unknown PMC') AS pmc_name, coalesce(o.product_name, o.product_family, 'Unknown') AS product,
+  coalesce(o.status, 'Unknown') AS status, f.* EXCLUDE (order_id, mtti)
+FROM ({FEATURE_PROJECTION}) f JOIN {LIVE} o USING (order_id) LEFT JOIN crm_accounts a ON a.id = o.pmc_id
+"""
+
+ENCODE_CATEGORICALS = f"""
+WITH codes AS ({ENCODER_TABLE})
+SELECT order_id, {", ".join(
+    f"coalesce((SELECT idx FROM codes WHERE column_name = '{c}' AND value = f.{c}), 0) AS {c}_enc"
+    for c in ("impl_type", "product_family", "sales_type", "business_type", "territory", "csm_model")
+)} FROM ({FEATURE_PROJECTION}) f
+"""
+
+TRAINING_SUMMARY = f"""
+SELECT count(*) AS training_rows, count(*) FILTER (WHERE mtti > p75) AS high_risk_rows, count(*) FILTER (WHERE mtti > p75) / count(*) AS prevalence
+FROM ({TRAINING_SET}), ({MTTI_THRESHOLDS})
+"""
+
+
+def _option_list(name: str, column: str, table: str, order: str = "value", limit: int = 1_000_000, first: str = "") -> str:
+    """SQL for one option list; ``first`` is a value that leads it."""
+    lead = f"SELECT '{name}' AS option_list, 1 AS position, '{first}' AS value UNION ALL " if first else ""
+    return f"""{lead}(SELECT '{name}' AS option_list, CAST(row_number() OVER (ORDER BY {order}) + {int(bool(first))} AS INTEGER) AS position, value
+      FROM (SELECT {column} AS value, count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY 1) ORDER BY {order} LIMIT {limit})"""
+
+
+_BY_COUNT = "n DESC, value"
+_ACCOUNTS = "(SELECT * FROM crm_accounts WHERE is_deleted = false)"
+_WITH_FAMILY = f"(SELECT * FROM {LIVE} WHERE trim(product_family, ' ') <> '')"
+_WITH_SALES_TYPE = f"(SELECT * FROM {LIVE} WHERE trim(sales_type, ' ') <> '')"
+_LINES = "(SELECT DISTINCT * FROM booking_feed)"
+
+DROPDOWN_OPTIONS = " UNION ALL ".join([
+    _option_list("sales_type", "sales_type", _WITH_SALES_TYPE),
+    _option_list("implementation_type", "impl_type", LIVE),
+    _option_list("business_type", "business_type", _ACCOUNTS, limit=30),
+    _option_list("product_family", "product_family", _WITH_FAMILY, _BY_COUNT, 25),
+    _option_list("sol_pm_primary", "product_family", _WITH_FAMILY, _BY_COUNT, 60),
+])
+
+DASHBOARD_DROPDOWN_OPTIONS = " UNION ALL ".join([
+    _option_list("category", "category", _LINES, first="All"),
+    _option_list("product_name", "product_name", _LINES, _BY_COUNT, 80, first="All"),
+    _option_list("backlog_reason", "backlog_reason", _LINES, first="All"),
+    _option_list("cancel_reason", "cancel_reason", _LINES, first="All"),
+    _option_list("impl_type", "impl_type", LIVE),
+    _option_list("product_family", "product_family", _WITH_FAMILY, _BY_COUNT, 25),
+    _option_list("sales_type", "sales_type", _WITH_SALES_TYPE),
+    _option_list("impl_status", "status", LIVE),
+    _option_list("business_type", "business_type", _ACCOUNTS, _BY_COUNT, 25),
+    _option_list("territory", "territory", _ACCOUNTS, _BY_COUNT, 30),
+    _option_list("csm_model", "csm_model", _ACCOUNTS),
+])
+
+REQUEST_PREFILL = f"""
+WITH valid AS ({DASHBOARD_DROPDOWN_OPTIONS}), clients AS ({ALLOCATION_ACCOUNTS})
+SELECT r.request_id,
+  CASE WHEN c.territory IN (SELECT value FROM valid WHERE option_list = 'territory') THEN c.territory ELSE r.territory END AS territory,
+  CASE WHEN c.sites > 0 THEN c.sites ELSE r.total_sites END AS total_sites, CASE WHEN c.units > 0 THEN c.units ELSE r.total_units END AS total_units,
+  CASE WHEN c.sales_type <> '' AND c.sales_type IN (SELECT value FROM valid WHERE option_list = 'sales_type') THEN c.sales_type ELSE r.sales_type END AS sales_type,
+  c.pmc_id IS NOT NULL AS matched
+FROM score_requests r LEFT JOIN clients c USING (pmc_id) WHERE r.pmc_id IS NOT NULL
+"""
+
+TABLE_BANDS = f"""
+SELECT month, CASE WHEN c.avg_mtti > 42 THEN 'red' WHEN c.avg_mtti > 38 THEN 'amber' WHEN c.avg_mtti IS NOT NULL THEN 'green' END AS cohort_mtti_band,
+  CASE WHEN c.avg_score >= 45 THEN 'red' WHEN c.avg_score IS NOT NULL THEN 'amber' END AS score_band,
+  CASE WHEN f.avg_mtti > 25 THEN 'red' WHEN f.avg_mtti > 15 THEN 'amber' WHEN f.avg_mtti IS NOT NULL THEN 'green' END AS finance_mtti_band
+FROM ({COHORT_YEAR}) c FULL JOIN ({FINANCE_MONTHLY}) f USING (month)
+"""
+
+DASHBOARD_KPIS = f"""
+WITH c AS (SELECT sum(total) AS total, sum(low) AS low, sum(medium) AS medium, sum(high) AS high, avg(avg_mtti) AS mtti FROM ({COHORT_YEAR})),
+f AS (SELECT sum(est_value * high / total) * any_value(leakage_rate) AS leakage
+      FROM ({FINANCE_MONTHLY}), (SELECT leakage_rate FROM ({LEAKAGE_RATE})))
+SELECT coalesce(total, 0) AS total_bookings, coalesce(high, 0) AS high, coalesce(round(100 * high / nullif(low + medium + high, 0), 1), 0) AS high_pct,
+  CAST(floor(coalesce(leakage, 0) / 1000000 + 0.5) AS BIGINT) AS revenue_at_risk_m, CAST(floor(coalesce(mtti, 0) + 0.5) AS INTEGER) AS avg_mtti
+FROM c, f
+"""
+
+KPI_BANDS = f"""
+SELECT CASE WHEN high_pct >= 5 THEN 'above' WHEN high_pct >= 2 THEN 'approaching' ELSE 'within' END AS high_pct_band,
+  CASE WHEN revenue_at_risk_m > 0 THEN 'exposed' ELSE 'none' END AS revenue_band,
+  CASE WHEN avg_mtti > 30 THEN 'exceeds' WHEN avg_mtti > 20 THEN 'nearing' ELSE 'on_track' END AS mtti_band
+FROM ({DASHBOARD_KPIS})
+"""
