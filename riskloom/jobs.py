@@ -240,7 +240,14 @@ def reasons_stream_counts(spark, data_dir, source=None, max_files=None) -> DataF
     )
 
 
-# ---------------------------------------------------------------- snapshots
+def client_backlog_stream(spark, data_dir, source=None, max_files=None) -> DataFrame:
+    t = _t(spark, data_dir)
+    base = work_dir(spark, source or data_dir, "streams/client_backlog")
+    path = source or table_path(data_dir, "order_status_history")
+    return streams.client_backlog_stream(spark, path, t.orders, f"{base}/table", f"{base}/checkpoint", max_files)
+
+
+# ---------------------------------------------------------------- clean tables
 
 def load_clean_tables(spark, data_dir, folder=None) -> DataFrame:
     """Publish a clean version of every table; returns how many rows each load read and wrote."""
@@ -294,6 +301,12 @@ def factor_share(spark, data_dir, families=HIGH_RISK_FAMILIES) -> DataFrame:
     return factors.factor_share(features.rule_features(_t(spark, data_dir).orders), families)
 
 
+def factor_track_record(spark, data_dir, families=HIGH_RISK_FAMILIES) -> DataFrame:
+    t = _t(spark, data_dir)
+    thresholds = training.mtti_thresholds(features.training_durations(t.orders))
+    return factors.track_record(features.training_set(t.orders, t.accounts), thresholds, families)
+
+
 def factor_descriptions(spark, data_dir) -> DataFrame:
     return factors.factor_descriptions(request_features(spark, data_dir))
 
@@ -578,3 +591,12 @@ def cohort_bookings_scored(spark, data_dir, year=2025, month=1) -> DataFrame:
     t = _t(spark, data_dir)
     bundle, _ = _bundle(spark, data_dir)
     return scoring.cohort_bookings_scored(t.orders, t.accounts, bundle, year, month)
+
+
+def cohort_drilldown_export(spark, data_dir, year=2025, out_dir=None) -> DataFrame:
+    """Every booking of a year with its score, also written as CSV files for each month in a new folder."""
+    t = _t(spark, data_dir)
+    bundle, _ = _bundle(spark, data_dir)
+    rows = stored(scoring.cohort_drilldown(t.orders, t.accounts, bundle, year), spark, data_dir, "scores/drilldown")
+    exports.write_drilldown_csv(rows, f"{out_dir or work_dir(spark, data_dir, 'exports/drilldown')}/run={uuid.uuid4().hex}")
+    return rows

@@ -18,15 +18,29 @@ FACTOR_TYPE = T.ArrayType(
     T.StructType([T.StructField("name", T.StringType()), T.StructField("points", T.IntegerType())])
 )
 
+#: Names of the rules, in their order.
+RULES = (
+    "Implementation Type",
+    "Previously Deployed Product",
+    "Product Family",
+    "On Hold Days (historical)",
+    "Dependency Delay",
+    "Total Blocked Days",
+    "SLA Violation Count",
+    "Special Handling Required",
+    "Referred to Sales Days",
+    "PMC Total Units",
+)
+
 
-def _rule(order: int, name: str, cond: Column, points: Column | int) -> Column:
+def _rule(order: int, cond: Column, points: Column | int) -> Column:
     pts = points if isinstance(points, Column) else F.lit(points)
     return F.when(
         F.coalesce(cond, F.lit(False)),
         F.struct(
             (-pts.cast("int")).alias("k"),
             F.lit(order).alias("ord"),
-            F.lit(name).alias("name"),
+            F.lit(RULES[order - 1]).alias("name"),
             pts.cast("int").alias("points"),
         ),
     )
@@ -44,16 +58,16 @@ def factor_array(families=lookups.HIGH_RISK_FAMILIES, limit: int = 5) -> Column:
     sla = F.col("sla_violations")
     referred = F.col("referred_sales_days")
     rules = [
-        _rule(1, "Implementation Type", F.col("impl_type") == F.lit("New"), 22),
-        _rule(2, "Previously Deployed Product", F.col("prev_deployed") == 0, 18),
-        _rule(3, "Product Family", F.col("product_family").isin(*families), 20),
-        _rule(4, "On Hold Days (historical)", on_hold > 20, F.least(F.lit(28), F.floor(on_hold / 3))),
-        _rule(5, "Dependency Delay", F.col("dependency_delay") == 1, 15),
-        _rule(6, "Total Blocked Days", blocked > 5, F.least(F.lit(20), F.floor(blocked / 2))),
-        _rule(7, "SLA Violation Count", sla > 0, F.least(F.lit(18), F.floor(sla * 5))),
-        _rule(8, "Special Handling Required", F.col("special_handling") == 1, 10),
-        _rule(9, "Referred to Sales Days", referred > 15, F.least(F.lit(15), F.floor(referred / 5))),
-        _rule(10, "PMC Total Units", F.col("pmc_units") > 50000, 8),
+        _rule(1, F.col("impl_type") == F.lit("New"), 22),
+        _rule(2, F.col("prev_deployed") == 0, 18),
+        _rule(3, F.col("product_family").isin(*families), 20),
+        _rule(4, on_hold > 20, F.least(F.lit(28), F.floor(on_hold / 3))),
+        _rule(5, F.col("dependency_delay") == 1, 15),
+        _rule(6, blocked > 5, F.least(F.lit(20), F.floor(blocked / 2))),
+        _rule(7, sla > 0, F.least(F.lit(18), F.floor(sla * 5))),
+        _rule(8, F.col("special_handling") == 1, 10),
+        _rule(9, referred > 15, F.least(F.lit(15), F.floor(referred / 5))),
+        _rule(10, F.col("pmc_units") > 50000, 8),
     ]
     fired = F.filter(F.array(*rules), lambda x: x.isNotNull())
     ranked = F.slice(F.sort_array(fired), 1, limit)
@@ -218,3 +232,28 @@ def pmc_recommendations(answers: DataFrame) -> DataFrame:
         "answer_id", "pmc_id", (F.col("used").isNotNull() | F.col("standard")).alias("ai"), F.posexplode(actions).alias("pos", "action")
     )
     return rows.select("answer_id", "pmc_id", (F.col("pos") + 1).cast("int").alias("position"), "action", "ai")
+
+
+def track_record(training: DataFrame, thresholds: DataFrame, families=lookups.HIGH_RISK_FAMILIES) -> DataFrame:
+    """How bookings on which each rule fires turned out, beside all others: one row per rule, also if it never fires.
+
+    ``training`` has the model features and mtti; a booking is late if it took longer than the p75 of ``thresholds``.
+    """
+    rows = training.crossJoin(F.broadcast(thresholds.select("p75"))).select(
+        factor_array(families, len(RULES)).alias("fired"), "mtti", (F.col("mtti") > F.col("p75")).cast("int").alias("late")
+    )
+    # Every booking counts once under null, which gives the totals in the same pass.
+    each = F.concat("fired", F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(0).alias("points"))))
+    sums = rows.select(F.explode(each).alias("f"), "mtti", "late").groupBy(F.col("f.name").alias("factor")).agg(
+        F.count("*").alias("fired"), F.avg("f.points").alias("avg_points"), F.sum("late").alias("late"), F.sum("mtti").alias("mtti")
+    )
+    total = sums.where("factor IS NULL").select(F.col("fired").alias("all_rows"), F.col("late").alias("all_late"), F.col("mtti").alias("all_mtti"))
+    rules = training.sparkSession.createDataFrame([(n,) for n in RULES], "factor string")
+    joined = rules.join(sums, "factor", "left").join(total, F.lit(True), "left").fillna(0, ["fired", "late", "mtti", "all_rows", "all_late", "all_mtti"])
+    others = F.col("all_rows") - F.col("fired")
+    share, other_share = F.try_divide("late", "fired"), F.try_divide(F.col("all_late") - F.col("late"), others)
+    return joined.select(
+        "factor", "fired", "avg_points", share.alias("late_share"), F.try_divide("mtti", F.col("fired")).alias("avg_mtti"),
+        other_share.alias("other_late_share"), F.try_divide(F.col("all_mtti") - F.col("mtti"), others).alias("other_avg_mtti"),
+        F.try_divide(share, other_share).alias("lift"),
+    )

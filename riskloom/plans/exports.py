@@ -178,3 +178,25 @@ def write_scored_csv(rows: DataFrame, out_dir: str) -> None:
         .partitionBy("submitted_date")
         .csv(out_dir)
     )
+
+
+def numbered_within(rows: DataFrame, group: str, *order: Column) -> DataFrame:
+    """Add ``position``, from 1 in each group, to rows that are sorted over all tasks.
+
+    Tasks hold consecutive stretches of the order. Their sizes give each row's place among all rows, and a
+    group's first place what to subtract, so no task has to hold a whole group.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartitionByRange(tasks, F.col(group), *order).sortWithinPartitions(group, *order).withColumn("_id", F.monotonically_increasing_id())
+    placed = placed.checkpoint(eager=True).withColumn("_task", F.shiftright("_id", 33))
+    sizes = placed.groupBy("_task").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))  # one row a task
+    at = placed.join(F.broadcast(sizes.select("_task", before.alias("_before"))), "_task").withColumn("_at", F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    firsts = at.groupBy(group).agg(F.min("_at").alias("_first"))
+    return at.join(F.broadcast(firsts), group).withColumn("position", (F.col("_at") - F.col("_first") + 1).cast("int")).select(*rows.columns, "position")
+
+
+def write_drilldown_csv(rows: DataFrame, out_dir: str) -> None:
+    """CSV files apart for each month, each with a header line and all cells quoted."""
+    by_month = rows.withColumn("in_month", F.col("month"))
+    by_month.write.option("header", True).option("quoteAll", True).option("escape", '"').partitionBy("in_month").csv(out_dir)

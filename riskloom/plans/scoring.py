@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import dates, lookups, tiers
+from riskloom.functions.text import first_chars, last_chars
 from riskloom.operators import allocation as alloc
 from riskloom.operators import cohorts
 from riskloom.operators import factors as fac
@@ -20,6 +21,7 @@ from riskloom.operators import features as feat
 from riskloom.operators import requests as req
 from riskloom.operators import training as tr
 from riskloom.plans import models
+from riskloom.plans.exports import numbered_within
 from riskloom.plans.models import ModelBundle, TreeParams
 from riskloom.sources.tables import live_orders
 
@@ -239,6 +241,23 @@ def cohort_bookings_scored(orders: DataFrame, accounts: DataFrame, bundle: Model
     ).orderBy("position")
 
 
+def cohort_drilldown(orders: DataFrame, accounts: DataFrame, bundle: ModelBundle, year: int = 2025) -> DataFrame:
+    """Every booking of a year with its score, in its place within the month: High first, then by status and id."""
+    in_year = dates.year_range("created_date", year)
+    scored = models.score_columns(feat.booking_features(orders, accounts, in_year), bundle)
+    score = models.risk_score(F.col("p_high"))
+    created = live_orders(orders, in_year, columns=["created_date", "status"]).select("order_id", F.month("created_date").alias("month"), F.col("status").alias("_status"))
+    rows = scored.drop("status").join(created, "order_id").select(
+        "month", "order_id", last_chars(F.col("order_id"), 10).alias("order_ref"), first_chars(F.col("pmc_name"), 50).alias("pmc_name"),
+        first_chars(F.col("product"), 40).alias("product"), "_status", score.alias("score"), tiers.score_tier(score).alias("tier"),
+        models.predicted_days(F.col("log_pred")).alias("predicted_mtti"),
+    )
+    tier_rank = F.when(F.col("tier") == "High", 0).when(F.col("tier") == "Medium", 1).otherwise(2)
+    placed = numbered_within(rows, "month", tier_rank, F.col("_status").desc_nulls_last(), F.col("order_id"))
+    status = F.coalesce("_status", F.lit("Unknown")).alias("status")
+    return placed.select("month", "position", "order_id", "order_ref", "pmc_name", "product", status, "score", "tier", "predicted_mtti")
+
+
 def predict_requests(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
     """One row per what-if request; a request that fails validation isn't scored and has only nulls beside its id."""
     valid = req.request_validation(requests).where("valid").select("request_id")

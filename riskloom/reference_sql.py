@@ -465,8 +465,7 @@ FROM ({COHORT_YEAR}) c FULL JOIN ({FINANCE_MONTHLY}) f USING (month)
 
 DASHBOARD_KPIS = f"""
 WITH c AS (SELECT sum(total) AS total, sum(low) AS low, sum(medium) AS medium, sum(high) AS high, avg(avg_mtti) AS mtti FROM ({COHORT_YEAR})),
-f AS (SELECT sum(est_value * high / total) * any_value(leakage_rate) AS leakage
-      FROM ({FINANCE_MONTHLY}), (SELECT leakage_rate FROM ({LEAKAGE_RATE})))
+f AS (SELECT sum(est_value * high / total) * any_value(used_rate) AS leakage FROM ({FINANCE_MONTHLY}), ({LEAKAGE_RATE}))
 SELECT coalesce(total, 0) AS total_bookings, coalesce(high, 0) AS high, coalesce(round(100 * high / nullif(low + medium + high, 0), 1), 0) AS high_pct,
   CAST(floor(coalesce(leakage, 0) / 1000000 + 0.5) AS BIGINT) AS revenue_at_risk_m, CAST(floor(coalesce(mtti, 0) + 0.5) AS INTEGER) AS avg_mtti
 FROM c, f
@@ -478,3 +477,32 @@ SELECT CASE WHEN high_pct >= 5 THEN 'above' WHEN high_pct >= 2 THEN 'approaching
   CASE WHEN avg_mtti > 30 THEN 'exceeds' WHEN avg_mtti > 20 THEN 'nearing' ELSE 'on_track' END AS mtti_band
 FROM ({DASHBOARD_KPIS})
 """
+
+CLIENT_BACKLOG_STREAM = f"""
+WITH latest AS (SELECT order_id, max((changed_at, change_id, coalesce(new_status, ''))) AS last FROM order_status_history GROUP BY 1)
+SELECT pmc_id, count(*) AS open_orders, sum(coalesce(year1_charge, 0)) AS open_value, min(last[1]) AS oldest_open
+FROM latest JOIN {LIVE} USING (order_id) WHERE last[3] = 'Backlog' GROUP BY pmc_id
+"""
+
+_RULES = [
+    ("Implementation Type", "impl_type = 'New'", "22"),
+    ("Previously Deployed Product", "prev_deployed = 0", "18"),
+    ("Product Family", "product_family IN ('Screening Plus', 'Data Insights', 'Senior Living Kit', 'Professional Services', 'Data Migration')", "20"),
+    ("On Hold Days (historical)", "on_hold_days > 20", "least(28, floor(on_hold_days / 3))"),
+    ("Dependency Delay", "dependency_delay = 1", "15"),
+    ("Total Blocked Days", "blocked_days > 5", "least(20, floor(blocked_days / 2))"),
+    ("SLA Violation Count", "sla_violations > 0", "least(18, floor(5 * sla_violations))"),
+    ("Special Handling Required", "special_handling = 1", "10"),
+    ("Referred to Sales Days", "referred_sales_days > 15", "least(15, floor(referred_sales_days / 5))"),
+    ("PMC Total Units", "pmc_units > 50000", "8"),
+]
+
+FACTOR_TRACK_RECORD = f"""
+WITH t AS (SELECT *, CASE WHEN mtti > p75 THEN 1 ELSE 0 END AS late FROM ({TRAINING_SET}), ({MTTI_THRESHOLDS}))
+SELECT *, late_share / nullif(other_late_share, 0) AS lift FROM (
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS factor, count(*) FILTER (WHERE {fires}) AS fired, avg({points}) FILTER (WHERE {fires}) AS avg_points,
+      avg(late) FILTER (WHERE {fires}) AS late_share, avg(mtti) FILTER (WHERE {fires}) AS avg_mtti,
+      avg(late) FILTER (WHERE NOT {fires}) AS other_late_share, avg(mtti) FILTER (WHERE NOT {fires}) AS other_avg_mtti FROM t"""
+    for name, fires, points in _RULES
+) + ")"

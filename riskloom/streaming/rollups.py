@@ -21,6 +21,7 @@ from riskloom.functions import numeric, tiers
 from riskloom.operators import cohorts
 from riskloom.operators import feed as feed_ops
 from riskloom.sources import schemas
+from riskloom.sources.tables import live_orders
 
 
 def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
@@ -135,3 +136,20 @@ def reasons_stream_counts(spark: SparkSession, feed_path: str, table: str, check
     return stored.select(
         F.col("year").cast("int").alias("year"), "kind", "reason", F.col("count").cast("bigint").alias("count")
     ).orderBy("year", "kind", F.col("count").desc(), "reason")
+
+
+def client_backlog_stream(spark: SparkSession, history_path: str, orders: DataFrame, table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Open backlog of every client, kept current over appended files of status changes.
+
+    The stream keeps each booking's latest change, so that files may come in any order and repeat rows. Bookings
+    are spread over 64 parts of the stored table, and their clients and values are looked up when it is read.
+    """
+    changes = _stream(spark, history_path, "order_status_history", max_files).where(F.col("order_id").isNotNull())
+    part = F.pmod(F.xxhash64("order_id"), F.lit(64)).alias("part")
+    latest = changes.groupBy(part, "order_id").agg(F.max(F.struct("changed_at", "change_id", "new_status")).alias("last"))
+    _run(latest, table, checkpoint, ["order_id"], "part", "update")
+    waiting = spark.read.parquet(table).where(F.col("last.new_status") == tiers.BACKLOG).select("order_id", "last.changed_at")
+    charge = F.coalesce("year1_charge", F.lit(0)).cast("decimal(18,2)")
+    return waiting.join(live_orders(orders, columns=["pmc_id", "year1_charge"]), "order_id").groupBy("pmc_id").agg(
+        F.count("*").alias("open_orders"), F.sum(charge).cast("decimal(28,2)").alias("open_value"), F.min("changed_at").alias("oldest_open")
+    )

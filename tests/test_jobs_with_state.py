@@ -10,11 +10,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import feed
-from riskloom.plans import exports, models, refresh
+from riskloom import reference_sql
+from riskloom.operators import cohorts, feed
+from riskloom.plans import exports, models, refresh, scoring
 from riskloom.sources.tables import Tables
 from riskloom.streaming import rollups as streams
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck
 
 
 def _split_into_files(spark, df, folder, parts):
@@ -55,6 +56,37 @@ def test_feed_streams_equal_batch(spark, sf001, scratch):
     assert_same_rows(counts.collect(), feed.reason_counts(t.feed).collect(), counts.columns)
 
 
+def test_client_backlog_stream_ignores_late_and_repeated_changes(spark, tiny, scratch):
+    t = Tables(spark, tiny)
+    src = f"{scratch}/history_src"
+    # the newest changes arrive first, and some arrive twice
+    for part in ("changed_at >= '2025-06-01'", "changed_at < '2023-01-01'", "changed_at >= '2023-01-01' AND changed_at < '2025-09-01'"):
+        t.history.where(part).coalesce(1).write.mode("append").parquet(src)
+    run = lambda: streams.client_backlog_stream(spark, src, t.orders, f"{scratch}/cb_table", f"{scratch}/cb_ckpt", max_files=1)
+    want = duck(tiny).execute(reference_sql.CLIENT_BACKLOG_STREAM).fetchall()
+    assert_same_rows(run().collect(), want, run().columns)  # the second run finds nothing new
+
+
+def test_drilldown_files_hold_every_booking_in_order(spark, tiny, scratch):
+    t = Tables(spark, tiny)
+    bundle, _ = scoring.train_or_load(spark, t.orders, t.accounts, f"{scratch}/few_trees", models.TreeParams(num_trees=3))
+    rows = scoring.cohort_drilldown(t.orders, t.accounts, bundle, 2025).checkpoint()
+    exports.write_drilldown_csv(rows, f"{scratch}/drilldown")
+    statuses = {r.order_id: r.status for r in t.orders.select("order_id", "status").collect()}
+    totals = {r.month: r.total for r in cohorts.cohort_year(t.orders, 2025).collect()}
+    for month, total in totals.items():
+        found = sorted((r for r in rows.collect() if r.month == month), key=lambda r: r.position)
+        assert [r.position for r in found] == list(range(1, total + 1))
+        tier = lambda r: ["High", "Medium", "Low"].index(r.tier)
+        by_status = lambda r: [-ord(c) for c in statuses[r.order_id] or ""] + [1]
+        assert found == sorted(found, key=lambda r: (tier(r), statuses[r.order_id] is None, by_status(r), r.order_id))
+        lines = []
+        for path in glob.glob(f"{scratch}/drilldown/in_month={month}/*.csv"):
+            with open(path, encoding="utf-8", newline="") as file:
+                lines += list(csv.DictReader(file))
+        assert sorted(int(r["position"]) for r in lines) == list(range(1, total + 1)) and list(lines[0]) == rows.columns
+
+
 def test_cohort_csv_file(spark, sf001, scratch):
     rows, path = exports.cohort_csv_export(Tables(spark, sf001).orders, f"{scratch}/csv", 2025)
     local = path.replace("file:", "")

@@ -31,6 +31,21 @@ CASES = [
     ("backlog_reason_labels", jobs.backlog_reason_labels, reference_sql.BACKLOG_REASON_LABELS),
     ("duration_benchmark_scan", jobs.duration_benchmark_scan, reference_sql.DURATION_BENCHMARK_SCAN),
     ("encoder_table", jobs.encoder_table, reference_sql.ENCODER_TABLE),
+    ("allocation_orders", jobs.allocation_orders, reference_sql.ALLOCATION_ORDERS),
+    ("allocation_territories", jobs.allocation_territories, reference_sql.ALLOCATION_TERRITORIES),
+    ("client_search", jobs.client_search, reference_sql.CLIENT_SEARCH),
+    ("cohort_bookings", jobs.cohort_bookings, reference_sql.COHORT_BOOKINGS),
+    ("booking_features", jobs.booking_features, reference_sql.BOOKING_FEATURES),
+    ("encode_categoricals", jobs.encode_categoricals, reference_sql.ENCODE_CATEGORICALS),
+    ("training_summary", jobs.training_summary, reference_sql.TRAINING_SUMMARY),
+    ("dropdown_options", jobs.dropdown_options, reference_sql.DROPDOWN_OPTIONS),
+    ("dashboard_dropdown_options", jobs.dashboard_dropdown_options, reference_sql.DASHBOARD_DROPDOWN_OPTIONS),
+    ("request_prefill", jobs.request_prefill, reference_sql.REQUEST_PREFILL),
+    ("table_bands", jobs.table_bands, reference_sql.TABLE_BANDS),
+    ("dashboard_kpis", jobs.dashboard_kpis, reference_sql.DASHBOARD_KPIS),
+    ("kpi_bands", jobs.kpi_bands, reference_sql.KPI_BANDS),
+    ("client_backlog_stream", jobs.client_backlog_stream, reference_sql.CLIENT_BACKLOG_STREAM),
+    ("factor_track_record", jobs.factor_track_record, reference_sql.FACTOR_TRACK_RECORD),
     ("status_flow", jobs.status_flow, reference_sql.STATUS_FLOW),
     ("advice_follow_up", jobs.advice_follow_up, reference_sql.ADVICE_FOLLOW_UP),
     ("go_live_chances", jobs.go_live_chances, reference_sql.GO_LIVE_CHANCES),
