@@ -61,12 +61,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(runs)), pa.array(runs.astype(np.int64)), pa.array(n)], ["lang", "run", "n"])
 
 
-def train(docs: DataFrame, max_documents: int = 20_000) -> ContextTree:
-    """Fit on about ``max_documents`` documents with text and lang, drawn by a hash of doc_id."""
+def train(docs: DataFrame, max_documents: int = 5_000, max_languages: int = 200) -> ContextTree:
+    """Fit on about ``max_documents`` documents of each language, drawn by a hash of doc_id, so that rare ones keep all theirs.
+
+    The ``max_languages`` most frequent ones are learned, which bounds the table of costs that every task holds.
+    """
     known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     known = known.where("text is not null and lang is not null")
-    share = min(1.0, max_documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages)
+    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * max_documents / F.col("n"))
+    drawn = drawn.select(known.columns)
     counts = drawn.mapInArrow(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique().tolist())
     return _frozen(languages, [counts[counts["lang"] == x][["run", "n"]].to_numpy(np.int64).T for x in languages])

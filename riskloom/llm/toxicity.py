@@ -44,12 +44,18 @@ class ToxicWords:
     rate: float = 1e-4
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """text and toxic (0/1) of about ``max_documents`` labelled documents, drawn by a hash of doc_id."""
+def training_rows(docs: DataFrame, labels: DataFrame, max_documents: int, least_toxic: int = 1_000) -> DataFrame:
+    """text and toxic (0/1) of about ``max_documents`` labelled documents, drawn by a hash of doc_id.
+
+    Where toxic ones are rare, more of them are drawn, up to ``least_toxic``; log-odds are taken against the share in the sample.
+    """
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.toDF("doc_id", "toxic")
-    share = min(1.0, max_documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = min(1.0, max_documents / max(1, sum(sizes.values())))
+    toxic_share = max(share, min(1.0, least_toxic / max(1, sizes.get(1, 0))))
+    wanted = F.when(F.col("toxic") == 1, int(toxic_share * 1_000_000)).otherwise(int(share * 1_000_000))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(drawn, "doc_id").select("text", "toxic")
 
 

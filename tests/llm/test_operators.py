@@ -402,10 +402,27 @@ def test_empty_tables_give_no_rows(spark):
         passage_dedup.repeated_passages(docs),
         language_id.identify(docs, language_id.train(docs)),
         license_scan.scan(docs, license_scan.train(docs)),
+        decontamination.leaks(docs, spark.createDataFrame([(1, "one two three")], "item_id long, text string")),
+        toxicity.score(docs, toxicity.train(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))),
+        binary_search.sign_codes(spark.createDataFrame([], "vec_id long, embedding array<float>")),
+        url_filter.judge(*[spark.createDataFrame([], s) for s in ("page_id long, url string", "source string, target string")], [("allow", "org", "/")]),
     ):
         assert result.count() == 0
 
 
+def test_rare_languages_and_rare_toxic_texts_are_learned(spark):
+    """The insult 'blarg' is made up for the test."""
+    rng = random.Random(17)
+    texts = [words(rng, 40, "abcde") for _ in range(900)] + [words(rng, 40, "defgh") for _ in range(12)]
+    docs = documents(spark, texts, {i: "often" if i < 900 else "rare" for i in range(len(texts))})
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.train(docs, max_documents=30)).collect()}
+    assert all(found[i] == "rare" for i in range(900, 912)) and sum(found[i] == "often" for i in range(900)) > 890
+    docs = documents(spark, [words(rng, 40) + (" blarg blarg" if i % 100 == 0 else "") for i in range(2000)])
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.train(docs, labels, max_documents=200)).where("predicted = 1").collect()
+    assert {r.doc_id for r in scored} == set(range(0, 2000, 100))
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
@@ -419,3 +436,22 @@ def test_pipeline_keeps_clean_documents(spark):
         docs = kept
     packed = corpus_pipeline.run(spark, data_dir)
     assert packed.agg(F.countDistinct("doc_id")).first()[0] == docs.count()
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """Null, empty, blank and very long texts, exact copies, a repeated row, extra columns and an empty benchmark."""
+    import corpus_pipeline
+
+    rng = random.Random(18)
+    clean = [words(rng, 60) for _ in range(12)]
+    rows = documents(spark, [*clean, *ODD, clean[3], clean[4]])
+    rows.union(rows.where("doc_id = 7")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 0), (99, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    long = len(clean) + len(ODD) - 1
+    assert set(range(12)) <= packed and long in packed and not packed & {long + 1, long + 2}
+    rows.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{tmp_path}/{name}.parquet").write.parquet(f"{tmp_path}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").isEmpty()
