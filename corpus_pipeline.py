@@ -2,6 +2,12 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the
 one before it kept; its result is written as Parquet and read again.
+
+Documents with a null or empty text pass all stages and are packed as empty
+ones; only the first of them stays, as they are copies of each other. Very long
+texts are read whole. Of equal documents the one with the smallest doc_id stays,
+and repeated rows count as one document. Extra columns are kept until packing.
+Empty tables give no sequences; without toxic labels no document is toxic.
 """
 
 from __future__ import annotations
