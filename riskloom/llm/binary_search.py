@@ -120,8 +120,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ranked = Window.partitionBy("query").orderBy("distance", "first")
     found, done = None, []
     for radius in range(max(width for _, _, width in cut) + 1):
-        # Probes look small once they are compressed; the hint keeps them from being broadcast.
-        met = _probes(searching, cut, radius).join(index.hint("merge"), ["segment", "value"]).where(_first_meeting(cut, radius)).select(
+        # Probes look small once they are compressed; the hint keeps them from being broadcast, and from being sorted.
+        met = _probes(searching, cut, radius).join(index.hint("shuffle_hash"), ["segment", "value"]).where(_first_meeting(cut, radius)).select(
             "query", "code", "first", "ids", reduce(add, map(_apart, cut)).alias("distance")
         )
         best = met if found is None else met.union(found.join(searching, "query", "left_semi"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
@@ -91,6 +93,17 @@ def test_simhash_links_match_brute_force(spark):
     assert prints[0] and not prints[len(base) + len(near) + 5]
 
 
+def test_fingerprints_follow_their_definition():
+    def plain(text: str) -> int:
+        found = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text))
+        runs = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+        hashes = [xxhash.xxh64_intdigest(r.encode(), seed=42) for r in runs]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    for text in ["", " \t", "One", "one TWO", "a b c", "É é\x1cx É\xa0é  A\nb c A b c", "the same words the same words the same words"]:
+        assert simhash_dedup.simhash(text) == plain(text)
+
+
 def test_fingerprints_at_every_distance_link_up_to_three_bits(spark):
     rng = random.Random(3)
     pairs = []
@@ -262,6 +275,39 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, none).collect()} == {"und"}
 
 
+def test_code_lengths_follow_the_definition(spark):
+    """Longest known context first; escape to the next shorter one, without the bytes already tried."""
+    rng = random.Random(19)
+    learned = {"aa": [words(rng, 150, "abé") for _ in range(3)], "bb": [words(rng, 150, "bcd") for _ in range(3)]}
+    texts = learned["aa"] + learned["bb"]
+    tree = language_id.train(documents(spark, texts, {i: "aa" if i < 3 else "bb" for i in range(6)}))
+    symbols = lambda text: [0] * 3 + [b - 101 if b > 127 else b - 96 if 97 <= b <= 122 else 0 for b in text.lower().encode()]
+
+    def followers(language: str, context: tuple) -> Counter:
+        found = Counter()
+        for own in (symbols(text + "   ") for text in learned[language]):  # texts end in spaces as well
+            found.update(own[i] for i in range(3, len(own)) if tuple(own[i - len(context) : i]) == context)
+        return found
+
+    seen = {}
+
+    def chances(language: str, context: tuple) -> list[float]:
+        if (language, context) not in seen:
+            shorter = chances(language, context[1:]) if context else [1 / language_id.SYMBOLS] * language_id.SYMBOLS
+            after = followers(language, context)
+            known = not context or sum(sum(followers(x, context).values()) for x in learned) >= language_id.LEAST_SEEN
+            if known and after:
+                rest = sum(p for b, p in enumerate(shorter) if b not in after)
+                total = sum(after.values()) + len(after)
+                shorter = [after[b] / total if b in after else len(after) / total * p / rest for b, p in enumerate(shorter)]
+            seen[language, context] = shorter
+        return seen[language, context]
+
+    tested = ["abba cé!", "d", "", "Zebra bcd"]
+    want = [[-sum(math.log(chances(x, tuple(own[i - 3 : i]))[own[i]]) for i in range(3, len(own))) for x in ("aa", "bb")] for own in map(symbols, tested)]
+    assert language_id.code_lengths(tested, tree) == pytest.approx(np.array(want), rel=1e-4, abs=1e-6)
+
+
 def test_passages_are_cut_by_their_offsets(spark):
     rng = random.Random(9)
     sentence = lambda n: words(rng, n).capitalize() + "."
