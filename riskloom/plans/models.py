@@ -66,7 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def default_store(spark: SparkSession, data_dir: str) -> str:
     """Model store for one input folder, under the shared checkpoint folder."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/riskloom/models/{key}"
+    return f"{checkpoint_root(spark)}/riskloom/risk_models/{key}"
 
 
 def _read_current(spark: SparkSession, store: str):
