@@ -564,7 +564,7 @@ def risk_shifts(spark, data_dir, first="2021-01-01", last="2026-06-01") -> DataF
 
 def threshold_trend(spark, data_dir) -> DataFrame:
     """Thresholds of each trailing year, from stored monthly summaries."""
-    durations = features.training_durations(_t(spark, data_dir).orders)
+    durations = features.training_durations(_t(spark, data_dir).orders, dated=True)
     return timelines.threshold_trend(stored(timelines.duration_sketches(durations), spark, data_dir, "training/duration_sketches"))
 
 

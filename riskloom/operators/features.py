@@ -97,11 +97,12 @@ def rule_features(orders: DataFrame) -> DataFrame:
     return live.withColumns({c: F.lit(None).cast("string") for c in ACCOUNT_FEATURE_COLUMNS}).select("order_id", *feature_columns())
 
 
-def training_durations(orders: DataFrame, since="2020-01-01") -> DataFrame:
-    """order_id, created_date and mtti of the training rows, for thresholds and labels."""
+def training_durations(orders: DataFrame, since="2020-01-01", dated: bool = False) -> DataFrame:
+    """order_id and mtti of the training rows, for thresholds and labels; with their created_date if ``dated``."""
+    date = ["created_date"] if dated else []
     m = F.col("mtti_days")
-    live = live_orders(orders, F.col("created_date") >= F.lit(dates.as_date(since)), (m > 0) & (m < 1000), columns=["created_date", "mtti_days"])
-    return live.select("order_id", "created_date", m.alias("mtti"))
+    live = live_orders(orders, F.col("created_date") >= F.lit(dates.as_date(since)), (m > 0) & (m < 1000), columns=["mtti_days", *date])
+    return live.select("order_id", *date, m.alias("mtti"))
 
 
 def training_set(orders: DataFrame, accounts: DataFrame, since="2020-01-01", *conds: Column) -> DataFrame:

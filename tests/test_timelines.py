@@ -35,7 +35,7 @@ def test_shifts_are_found_where_they_were_planted(spark):
 
 
 def test_trailing_thresholds_have_the_right_ranks(spark, sf001):
-    durations = features.training_durations(Tables(spark, sf001).orders)
+    durations = features.training_durations(Tables(spark, sf001).orders, dated=True)
     rows = [(r.created_date.year * 12 + r.created_date.month, r.mtti) for r in durations.collect()]
     trend = jobs.threshold_trend(spark, sf001).orderBy("month").collect()
     assert len(trend) == max(m for m, _ in rows) - min(m for m, _ in rows) + 1
@@ -50,7 +50,7 @@ def test_trailing_thresholds_have_the_right_ranks(spark, sf001):
 
 def test_months_without_training_rows_are_listed(spark):
     rows = [{"created_date": dt.date(2021, 1, 9), "mtti_days": 4.0}, {"created_date": dt.date(2022, 3, 1), "mtti_days": 8.0}]
-    trend = timelines.threshold_trend(timelines.duration_sketches(features.training_durations(orders(spark, rows)))).orderBy("month").collect()
+    trend = timelines.threshold_trend(timelines.duration_sketches(features.training_durations(orders(spark, rows), dated=True))).orderBy("month").collect()
     assert [(r.training_rows, r.p50, r.p90) for r in trend] == [(1, 4.0, 4.0)] * 12 + [(0, None, None)] * 2 + [(1, 8.0, 8.0)]
 
 
