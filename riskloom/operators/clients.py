@@ -1,7 +1,7 @@
 """Per-client views over bookings and the finance feed.
 
-Both tables are aggregated per client before they meet, so a client with very
-many rows reaches the join as one row.
+Where tables are joined, they are aggregated per client before they meet, so a
+client with very many rows reaches the join as one row.
 """
 
 from __future__ import annotations
@@ -13,15 +13,21 @@ from riskloom.functions import numeric, tiers
 from riskloom.sources.tables import live_orders, once
 
 
-def booking_reconciliation(orders: DataFrame, feed: DataFrame) -> DataFrame:
-    """Bookings per client and month in the orders and in the feed; null clients and null months are groups too."""
-    def counted(rows: DataFrame, day: str, in_orders: int) -> DataFrame:
-        keys = ["pmc_id", F.date_format(F.col(day).cast("date"), "yyyy-MM").alias("booking_month")]
-        n = F.count("*")
-        return rows.groupBy(*keys).agg((n * in_orders).alias("orders"), (n * (1 - in_orders)).alias("lines"))
+def booking_reconciliation(orders: DataFrame, feed: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """Bookings per client and month in the orders and in the feed; null clients and null months are groups too.
 
-    lines = once(feed.select("line_id", "pmc_id", "order_created"), "line_id")
-    both = counted(live_orders(orders, columns=["pmc_id", "created_date"]), "created_date", 1).union(counted(lines, "order_created", 0))
+    Nearly every row has an id and many a group of their own, which a task keeps in memory. So the number of
+    parts follows from the number of rows, not from their compressed size.
+    """
+    parts = (orders.count() + feed.count()) // rows_per_task + 1
+
+    def dated(rows: DataFrame, day: str, in_orders: int) -> DataFrame:
+        month = F.date_format(F.col(day).cast("date"), "yyyy-MM").alias("booking_month")
+        return rows.select("pmc_id", month, F.lit(in_orders).alias("orders"), F.lit(1 - in_orders).alias("lines"))
+
+    booked = live_orders(orders.repartition(parts, "order_id"), columns=["pmc_id", "created_date"])
+    lines = once(feed.repartition(parts, "line_id").select("line_id", "pmc_id", "order_created"), "line_id")
+    both = dated(booked, "created_date", 1).union(dated(lines, "order_created", 0)).repartition(parts, "pmc_id", "booking_month")
     sums = both.groupBy("pmc_id", "booking_month").agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
     state = F.when(F.col("lines") == 0, "crm_only").when(F.col("orders") == 0, "feed_only").when(F.col("orders") == F.col("lines"), "equal")
     return sums.select("*", (F.col("orders") - F.col("lines")).alias("difference"), state.otherwise("different").alias("state"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from riskloom.operators import backlog, clients, drift
 from riskloom.operators.features import CATEGORICAL, FEATURES, FLAGS
 from tests.test_rules import ORDER_SCHEMA, order
@@ -83,6 +85,14 @@ def test_clients_are_compared_and_profiled(spark):
     ]
 
 
+def test_more_bookings_are_compared_in_more_parts(spark):
+    orders, _, _ = _tables(spark)
+    lines = spark.range(2000).selectExpr("id line_id", "string(id) pmc_id", "timestamp'2025-01-09' order_created")
+    compared = clients.booking_reconciliation(orders, lines, rows_per_task=100).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in compared.where("lines > 0").groupBy("part").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_drift_is_zero_for_equal_sets_and_counts_unseen_values(spark):
     schema = ", ".join(f"{f} {'string' if f in CATEGORICAL else 'int' if f in FLAGS else 'double'}" for f in FEATURES)
     row = lambda i, text: tuple(text if f in CATEGORICAL else i % 2 if f in FLAGS else float(i) for f in FEATURES)
