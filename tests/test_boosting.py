@@ -45,6 +45,28 @@ def test_order_of_the_rows_does_not_matter(spark):
     assert np.array_equal(one.feature, other.feature) and one.value == pytest.approx(other.value)
 
 
+def test_more_rows_than_one_task_holds_all_take_part(spark):
+    rows = [(f"o{i}", *["ab"[i % 2]] * 6, *[float(i % 7)] * 5, 0, float(i % 3), 0, 0, 0.0, float(5 + 10 * (i % 7))) for i in range(3000)]
+    kinds = ["string"] * 7 + ["double"] * 5 + ["int", "double", "int", "int", "double", "double"]
+    training = spark.createDataFrame(rows, ", ".join(f"{c} {k}" for c, k in zip(["order_id", *feat.FEATURES, "mtti"], kinds)))
+    fit = lambda **params: models.fit_models(training, tempfile.mkdtemp(prefix="run-models-") + "/one", "one", TreeParams(num_trees=30, **params))
+    whole, parts = fit(), fit(max_rows=450)  # fewer rows than the test part has
+    assert parts.training_rows == 3000 and len(parts.classifier.value) == len(parts.regressor.value) == 30
+    assert parts.auc > 0.99 and whole.auc > 0.99
+    log_days = lambda bundle: [r[0] for r in models.score_columns(training, bundle).orderBy("order_id").select("log_pred").collect()]
+    assert np.abs(np.subtract(log_days(parts), log_days(whole))).mean() < 0.2
+
+
+def test_later_trees_continue_the_earlier_ones(spark):
+    data = spark.range(2000).selectExpr("rand(1) a", "rand(2) b").selectExpr("*", "a * b y").withColumn("key", F.xxhash64("a", "b")).coalesce(1).checkpoint()
+    limits, params = boosting.range_limits(data, ["a", "b"]), TreeParams(num_trees=6)
+    fit = lambda *more: boosting.fit_trees(data, ["a", "b"], "y", False, limits, params, *more).checkpoint()
+    first = fit(range(2))
+    both = Trees.of(first.union(fit(range(2, 6), Trees.of(first))))
+    once = Trees.of(fit())
+    assert np.array_equal(both.feature, once.feature) and both.value == pytest.approx(once.value)
+
+
 def test_only_one_job_trains_and_a_stopped_one_is_replaced(spark, tiny):
     t, store = Tables(spark, tiny), tempfile.mkdtemp(prefix="run-models-")
     train = lambda _: scoring.train_or_load(spark, t.orders, t.accounts, store, TreeParams(num_trees=2))
