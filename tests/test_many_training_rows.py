@@ -14,6 +14,7 @@ FEW = TreeParams(num_trees=3, max_rows=100)
 QUERIES = [
     "allocation_bands",
     "feature_importances",
+    "predict_requests",
 ]
 
 
