@@ -15,6 +15,7 @@ QUERIES = [
     "allocation_bands",
     "feature_importances",
     "predict_requests",
+    "tier_counts",
 ]
 
 
