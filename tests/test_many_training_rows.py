@@ -16,6 +16,7 @@ QUERIES = [
     "feature_importances",
     "predict_requests",
     "tier_counts",
+    "allocation_full",
 ]
 
 
