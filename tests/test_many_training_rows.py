@@ -17,6 +17,7 @@ QUERIES = [
     "predict_requests",
     "tier_counts",
     "allocation_full",
+    "cohort_bookings_scored",
 ]
 
 
