@@ -18,6 +18,7 @@ QUERIES = [
     "tier_counts",
     "allocation_full",
     "cohort_bookings_scored",
+    "cohort_drilldown_export",
 ]
 
 
