@@ -19,6 +19,7 @@ QUERIES = [
     "allocation_full",
     "cohort_bookings_scored",
     "cohort_drilldown_export",
+    "model_auc",
 ]
 
 
