@@ -20,6 +20,7 @@ QUERIES = [
     "cohort_bookings_scored",
     "cohort_drilldown_export",
     "model_auc",
+    "go_live_forecast",
 ]
 
 
