@@ -21,6 +21,7 @@ QUERIES = [
     "cohort_drilldown_export",
     "model_auc",
     "go_live_forecast",
+    "model_versions",
 ]
 
 
