@@ -22,6 +22,7 @@ QUERIES = [
     "model_auc",
     "go_live_forecast",
     "model_versions",
+    "prompt_column",
 ]
 
 
