@@ -23,6 +23,7 @@ QUERIES = [
     "go_live_forecast",
     "model_versions",
     "prompt_column",
+    "recommendations",
 ]
 
 
