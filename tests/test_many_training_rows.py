@@ -24,6 +24,7 @@ QUERIES = [
     "model_versions",
     "prompt_column",
     "recommendations",
+    "request_report",
 ]
 
 
