@@ -25,6 +25,7 @@ QUERIES = [
     "prompt_column",
     "recommendations",
     "request_report",
+    "retrain_models",
 ]
 
 
