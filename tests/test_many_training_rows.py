@@ -26,6 +26,7 @@ QUERIES = [
     "recommendations",
     "request_report",
     "retrain_models",
+    "score_backlog_bookings",
 ]
 
 
