@@ -27,6 +27,7 @@ QUERIES = [
     "request_report",
     "retrain_models",
     "score_backlog_bookings",
+    "revenue_impact",
 ]
 
 
