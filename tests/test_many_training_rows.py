@@ -28,6 +28,7 @@ QUERIES = [
     "retrain_models",
     "score_backlog_bookings",
     "revenue_impact",
+    "score_bookings",
 ]
 
 
