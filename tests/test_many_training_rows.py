@@ -29,6 +29,7 @@ QUERIES = [
     "score_backlog_bookings",
     "revenue_impact",
     "score_bookings",
+    "train_or_load_models",
 ]
 
 
