@@ -30,6 +30,7 @@ QUERIES = [
     "revenue_impact",
     "score_bookings",
     "train_or_load_models",
+    "scored_csv_export",
 ]
 
 
