@@ -10,6 +10,8 @@ corpus is short.
 
 from __future__ import annotations
 
+import string
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,36 +25,43 @@ from riskloom.llm.batches import checkpointed, slices
 
 #: Words a worker remembers with their ids before it starts afresh (about 200 bytes each).
 REMEMBERED_WORDS = 1_000_000
+_BYTES = struct.Struct("<I").pack
 
 
-class WordTokenizer:
-    """Tokenises texts word by word, for vocabularies whose tokens never span white space."""
+class WordTokenizer(dict[str, bytes]):
+    """Tokenises texts word by word, for lower-case vocabularies whose tokens never span white space.
+
+    Maps every word met so far to its ids, kept as little-endian 32-bit integers.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Look up many new words in one call; ids are kept as little-endian 32-bit integers."""
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
-        self.ids.update((w, ids[a:b]) for w, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
+        self.model = self.tokenizer.model
+        normalise, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # What the model gets for a letter inside a word; these scripts have no letters that merge with their neighbours.
+        inside = {chr(c): [piece for piece, _ in split(normalise(f"a{chr(c)}a"))] for c in range(ord("\u0530"))}
+        letters = {c: p[0][1:-1] for c, p in inside.items() if len(p) == 1 and p[0][0] == p[0][-1] == "a"}
+        self.letters, self.to_model = frozenset(letters), str.maketrans(letters)
+        self.marks = "".join(c for c in string.punctuation if len(split(f"a{c}")) == 2)
+
+    def __missing__(self, word: str) -> bytes:
+        """Words of letters alone go straight to the model, without the costly normalising and splitting."""
+        stem = word.rstrip(self.marks)
+        if not stem or not self.letters.issuperset(stem):
+            ids = b"".join(map(_BYTES, self.tokenizer.encode(word, add_special_tokens=False).ids))
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = b"".join([_BYTES(token.id) for token in self.model.tokenize(word.translate(self.to_model))])
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids.clear()
-        split = [_lower((t or "").replace("\n", " ")).split(" ") for t in texts]
-        pieces = [list(map(self.ids.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(found) if ids is None] for found in pieces]
-        if new := {words[i] for words, gap in zip(split, gaps) for i in gap}:
-            self.learn(list(new))
-        for words, found, gap in zip(split, pieces, gaps):
-            for i in gap:
-                found[i] = self.ids[words[i]]
-        return [b"".join(found) for found in pieces]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, _lower((t or "").replace("\n", " ")).split(" "))) for t in texts]
 
 
 def _lower(text: str) -> str:

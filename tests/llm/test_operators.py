@@ -73,6 +73,32 @@ def test_packing_is_an_exact_round_trip(spark):
         assert [a for a, _ in sorted(pieces)] == ends[:-1] and (ends[-1] == 32 or sequence == last)
 
 
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    """Random words of several scripts, with marks, contractions, digits, combining accents and letters that change when lowered."""
+    rng = random.Random(21)
+    letters, odd = [chr(c) for c in range(32, 0x530)], list("abcdeABCéÉßΣσςİıǅſ'.,\u0301\u0345 \t\x1c’“12½ª한국文")
+    texts = ["".join(rng.choices(pool, k=rng.randint(1, 9))) + end for pool in (letters, odd) for end in ("", ",", "'s", "),") for _ in range(500)]
+    tokens = packing.WordTokenizer(word_tokenizer())
+    for text, ids in zip(texts, tokens.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_new_words_skip_normalising_and_splitting():
+    """Only the marks between words of letters need the whole tokenizer, once each."""
+    tokens = packing.WordTokenizer(word_tokenizer())
+    whole, asked = tokens.tokenizer, []
+
+    class Recording:
+        def encode(self, text, **options):
+            asked.append(text)
+            return whole.encode(text, **options)
+
+    tokens.tokenizer = Recording()
+    text = ", ".join(words(random.Random(22), 2000, "abcdéßяλ").split()) + "."
+    assert np.frombuffer(tokens.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert asked == [",", "."]
+
+
 def test_simhash_links_match_brute_force(spark):
     rng = random.Random(2)
     base = [words(rng, 120) for _ in range(15)]
