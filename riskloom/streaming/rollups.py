@@ -56,9 +56,8 @@ def _merge_into(batch: DataFrame, table: str, keys: list[str], partition: str) -
         keep = current.join(F.broadcast(touched), partition, "left_semi")
         cond = [keep[k].eqNullSafe(batch[k]) for k in keys]
         keep = keep.join(batch, cond, "left_anti")
-        merged = keep.unionByName(batch)
-    # materialize before overwriting the folder the merge read from
-    merged = merged.checkpoint(eager=True)
+        # materialize before overwriting the folder the merge read from
+        merged = keep.unionByName(batch).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -69,6 +68,8 @@ def _merge_into(batch: DataFrame, table: str, keys: list[str], partition: str) -
 
 def _run(query_df: DataFrame, table: str, checkpoint: str, keys: list[str], partition: str, mode: str) -> None:
     def sink(batch: DataFrame, _epoch: int) -> None:
+        # each pass over a batch runs its stateful steps again; the checkpoint makes it one pass
+        batch = batch.checkpoint(eager=True)
         if batch.isEmpty():
             return
         _merge_into(batch, table, keys, partition)

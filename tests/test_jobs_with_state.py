@@ -56,6 +56,26 @@ def test_feed_streams_equal_batch(spark, sf001, scratch):
     assert_same_rows(counts.collect(), feed.reason_counts(t.feed).collect(), counts.columns)
 
 
+def test_stream_batches_are_computed_once(spark, scratch):
+    """Groups that pass the stateful step, counted while a first batch is stored and two later ones are merged."""
+    src = f"{scratch}/once_src"
+    for first in (0, 5, 5):  # the last batch updates every group of the second
+        spark.range(first, first + 10).coalesce(1).write.mode("append").parquet(src)
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(n):
+        passed.add(1)
+        return n
+
+    rows = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(src)
+    counts = rows.groupBy("id", (F.col("id") % 2).alias("part")).agg(F.count("*").alias("n")).select("id", "part", seen("n").alias("n"))
+    streams._run(counts, f"{scratch}/once_table", f"{scratch}/once_ckpt", ["id"], "part", "update")
+    stored = {r.id: r.n for r in spark.read.parquet(f"{scratch}/once_table").collect()}
+    assert stored == {i: 1 if i < 5 else 3 if i < 10 else 2 for i in range(15)}
+    assert passed.value == 30
+
+
 def test_client_backlog_stream_ignores_late_and_repeated_changes(spark, tiny, scratch):
     t = Tables(spark, tiny)
     src = f"{scratch}/history_src"
