advice_follow_up: follow each booking's status in one pass

Symptom: advice_follow_up wrote 679 MB and read 1050 MB of shuffle for 0.11 GB of input, 6.4 times what it reads.
Evidence: the plan joined the status periods to themselves and ran that join twice, because an inner join on the month added a filter to only one of its two uses; the steps were then shuffled again by client and month.
Fix: a booking's status and its status some days later are followed with one window over its changes, and the resulting steps are shuffled once by client and month for both the running and the monthly sums.
Effect: at 1 GB of input CPU 1751 -> 1132 s, shuffle 7.36 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 8218 -> 4770 s, shuffle 45.04 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1477 -> 1096 s, shuffle 6.96 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 705 -> 805 MB.

@@ -88,29 +88,36 @@ def status_flow(periods: DataFrame, as_of="2026-06-30") -> DataFrame:
 def advice_follow_up(answers: DataFrame, history: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
     """What became, within ``days``, of the bookings that were open at a client when it got each advice.
 
-    A booking counts for an advice at t if it is open at t and in some status at t + ``days``. Both hold for t in
-    an interval, so the bookings are reduced to steps up and down, and each advice reads the sums of its client's steps.
+    A booking counts for an advice at t if it is open at t, under its status at t + ``days``. Each of its changes
+    therefore matters twice, at its instant and ``days`` before. Where the two together change what the booking
+    counts as, it makes a step up or down, and each advice reads the sums of its client's steps.
     """
-    periods = status_periods(history, orders).where("pmc_id IS NOT NULL").withColumn("ended", F.coalesce("ended", F.expr("TIMESTAMP_NTZ'9999-01-01 00:00:00'")))
+    periods = status_periods(history, orders).where("pmc_id IS NOT NULL AND (ended IS NULL OR started < ended)")
     span = F.make_interval(days=F.lit(days))
-    was_open = periods.where(F.col("status") == tiers.BACKLOG).select("order_id", "pmc_id", "started", "ended")
-    later = periods.select("order_id", "status", (F.col("started") - span).alias("from"), (F.col("ended") - span).alias("to"))
     outcome = F.when(F.col("status") == "Implemented", "went_live").when(F.col("status") == tiers.BACKLOG, "still_open").otherwise("other")
-    both = was_open.join(later, "order_id").select(
-        "pmc_id", outcome.alias("outcome"), F.greatest("started", "from").alias("since"), F.least("ended", "to").alias("until")
-    ).where("since < until")
+    is_open = F.coalesce(F.col("status") == tiers.BACKLOG, F.lit(False))
+    now = F.struct(F.col("started").alias("at"), is_open.alias("open"), F.lit(None).cast("string").alias("outcome"))
+    later = F.struct((F.col("started") - span).alias("at"), F.lit(None).cast("boolean").alias("open"), outcome.alias("outcome"))
+    in_order = Window.partitionBy("order_id").orderBy("at")
+    known = lambda c: F.last(c, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    counted = periods.select("order_id", "pmc_id", F.inline(F.array(now, later))).select("order_id", "pmc_id", "at", F.when(known("open"), known("outcome")).alias("outcome"))
+    moves = counted.withColumn("before", F.lag("outcome").over(in_order)).where("NOT outcome <=> before")
     outcomes = ["went_live", "still_open", "other"]
-    steps = both.select("pmc_id", "outcome", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))).alias("s"))
-    steps = steps.groupBy("pmc_id", "s.at").agg(*[F.sum(F.when(F.col("outcome") == o, F.col("s.step")).otherwise(0)).alias(o) for o in outcomes])
-    month = F.date_format("at", "yyyy-MM")
-    given = answers.where("pmc_id IS NOT NULL").select("pmc_id", F.col("answered_at").alias("at"), *[F.lit(0).cast("long").alias(o) for o in outcomes], "answer_id", "tier")
-    rows = steps.withColumns({"answer_id": F.lit(None).cast("long"), "tier": F.lit(None).cast("string")}).unionByName(given).withColumn("month", month)
-    within = Window.partitionBy("pmc_id", "month").orderBy("at", F.col("answer_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    is_one = lambda c, o: F.when(F.col(c) == o, 1).otherwise(0)
+    month = (F.year("at") * 12 + F.month("at")).alias("month")
+    steps = moves.select("pmc_id", month, "at", "outcome", "before").repartition("pmc_id", "month").select(
+        "pmc_id", "month", "at", *[(is_one("outcome", o) - is_one("before", o)).alias(o) for o in outcomes]
+    )
+    asked = answers.where("pmc_id IS NOT NULL AND answered_at IS NOT NULL").withColumnRenamed("answered_at", "at")
+    given = asked.select("pmc_id", month, "at", "answer_id", "tier").repartition("pmc_id", "month")
+    rows = steps.unionByName(given.withColumns({o: F.lit(0) for o in outcomes}), allowMissingColumns=True)
+    within = Window.partitionBy("pmc_id", "month").orderBy("at", F.col("answer_id").isNotNull())
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.select("pmc_id", "month", "answer_id", "tier", *[F.sum(o).over(upto).alias(o) for o in outcomes], F.lead("at").over(within).isNull().alias("ends_month"))
     earlier = Window.partitionBy("pmc_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    monthly = rows.groupBy("pmc_id", "month").agg(*[F.sum(o).alias(o) for o in outcomes])
-    before = monthly.select("pmc_id", "month", *[F.coalesce(F.sum(o).over(earlier), F.lit(0)).alias(f"{o}_before") for o in outcomes])
-    summed = rows.select("pmc_id", "month", "answer_id", "tier", *[F.sum(o).over(within).alias(o) for o in outcomes]).where("answer_id IS NOT NULL")
-    counts = summed.join(before, ["pmc_id", "month"]).select("answer_id", "pmc_id", "tier", *[(F.col(o) + F.col(f"{o}_before")).alias(o) for o in outcomes])
+    before = summed.where("ends_month").select("pmc_id", "month", *[F.coalesce(F.sum(o).over(earlier), F.lit(0)).alias(f"{o}_before") for o in outcomes])
+    # Every month of an answer is in ``before``. An inner join would filter one use of the steps by month, and compute them twice.
+    counts = summed.where("answer_id IS NOT NULL").join(before, ["pmc_id", "month"], "left").select("answer_id", "pmc_id", "tier", *[(F.col(o) + F.col(f"{o}_before")).alias(o) for o in outcomes])
     return counts.select("answer_id", "pmc_id", "tier", sum((F.col(o) for o in outcomes[1:]), F.col(outcomes[0])).alias("open_orders"), *outcomes)
 
 

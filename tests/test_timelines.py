@@ -62,6 +62,32 @@ def test_periods_of_a_booking_have_no_gaps(spark, tiny):
         assert one.ended is None or (one.ended, one.next_status) == (following.started, following.status) or one.started == one.ended
 
 
+def test_follow_up_of_advice_on_odd_histories(spark):
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(n)
+    booked = orders(spark, [{"pmc_id": "a"}, {"pmc_id": "a"}, {"pmc_id": "a"}, {"pmc_id": None}, {"pmc_id": "b", "is_deleted": None}, {"pmc_id": "a"}])
+    changes = [
+        (1, "0", day(0), "Backlog"), (2, "0", day(50), "Implemented"),
+        (3, "1", day(0), "Backlog"), (4, "1", day(40), None), (5, "1", day(60), "Backlog"),
+        (6, "2", day(10), "On Hold"), (7, "2", day(10), "Backlog"), (8, "2", day(45), "Implemented"), (9, "2", day(45), "Backlog"),
+        (10, "3", day(0), "Backlog"), (11, "4", day(0), "Backlog"), (12, None, day(0), "Backlog"), (13, "9", day(0), "Backlog"),
+    ]
+    rows = [(i, o, at, None, status) for i, o, at, status in changes]
+    history = spark.createDataFrame(rows + rows[::2], schemas.TABLES["order_status_history"])
+    asked = [(1, "a", day(0)), (2, "a", day(10)), (3, "a", day(20)), (4, "a", day(40)), (5, "a", day(70)), (6, "b", day(20)), (7, None, day(20)), (8, "c", day(20)), (9, "a", day(-40)), (10, "a", day(20))]
+    answers = spark.createDataFrame([(i, client, "High", at) for i, client, at in asked], "answer_id long, pmc_id string, tier string, answered_at timestamp_ntz")
+    found = timelines.advice_follow_up(answers, history, booked).orderBy("answer_id").collect()
+    assert [(r.answer_id, r.open_orders, r.went_live, r.still_open, r.other) for r in found] == [
+        (1, 2, 0, 2, 0), (2, 3, 0, 2, 1), (3, 3, 1, 1, 1), (4, 2, 1, 1, 0), (5, 2, 0, 2, 0), (6, 0, 0, 0, 0), (8, 0, 0, 0, 0), (9, 0, 0, 0, 0), (10, 3, 1, 1, 1),
+    ]
+
+
+def test_follow_up_finds_the_status_periods_once(spark, tiny):
+    rows = jobs.advice_follow_up(spark, tiny)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Window [lead(changed_at") == 1
+
+
 @pytest.mark.parametrize("amount, label", [
     (0.0, "$0"), (523.5, "$523.5"), (999.0, "$999"), (12.3456, "$12.346"), (1000.0, "$1K"), (1500.0, "$2K"), (340_499.99, "$340K"),
     (999_999.0, "$1000K"), (1_000_000.0, "$1.0M"), (1_250_000.0, "$1.3M"), (100.0, "$100"), (None, None),
